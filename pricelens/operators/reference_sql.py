@@ -425,3 +425,121 @@ ALL = {
     "check_constraints": CHECK_CONSTRAINTS_SQL,
     "chained_price_index": CHAINED_PRICE_INDEX_SQL,
 }
+
+# Raw payloads decoded and validated by the cleaning rules, as a DuckDB CTE
+# body: unwrap one layer of JSON string, check for an object, parse money
+# with a strict number pattern, check dates by shape and calendar.
+_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_ISO_DT = (
+    r"[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?"
+)
+
+
+def _money(x: str) -> str:
+    return f"(CASE WHEN regexp_full_match(trim({x}), '{_NUMBER}') THEN TRY_CAST(trim({x}) AS DECIMAL(18,2)) END)"
+
+
+DECODED_RAW_SQL = f"""
+SELECT r.*, p.payload, p.is_obj,
+  CASE WHEN p.is_obj THEN json_extract_string(p.payload, '$.item_id') END AS p_item_id,
+  CASE WHEN p.is_obj THEN json_extract_string(p.payload, '$.listing_title') END AS p_title,
+  CASE WHEN p.is_obj THEN json_extract_string(p.payload, '$.category') END AS p_category,
+  CASE WHEN p.is_obj THEN json_extract_string(p.payload, '$.price') END AS p_price,
+  CASE WHEN p.is_obj THEN json_extract_string(p.payload, '$.currency') END AS p_currency,
+  CASE WHEN p.is_obj THEN json_extract_string(p.payload, '$.shipping_cost') END AS p_shipping,
+  CASE WHEN p.is_obj THEN json_extract_string(p.payload, '$.condition') END AS p_condition,
+  CASE WHEN p.is_obj THEN json_extract_string(p.payload, '$.seller_location') END AS p_location,
+  CASE WHEN p.is_obj THEN json_extract_string(p.payload, '$.item_creation_date') END AS p_created,
+  CASE WHEN p.is_obj THEN json_extract_string(p.payload, '$.snapshot_date') END AS p_snapshot
+FROM raw_listings r,
+LATERAL (SELECT q.payload, coalesce(json_valid(q.payload) AND json_type(q.payload) = 'OBJECT', false) AS is_obj
+         FROM (SELECT CASE WHEN ltrim(r.raw_json) LIKE '"%' THEN json_extract_string(r.raw_json, '$')
+                      ELSE r.raw_json END AS payload) q) p
+"""
+
+VALIDATED_RAW_SQL = f"""
+SELECT *,
+  {_money('p_price')} AS v_price,
+  CASE WHEN regexp_full_match(p_snapshot, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(p_snapshot AS DATE) END AS v_snapshot,
+  CASE WHEN NOT is_obj THEN 'bad_payload'
+       WHEN coalesce(p_item_id, '') = '' THEN 'missing_item_id'
+       WHEN {_money('p_price')} IS NULL THEN 'bad_price'
+       WHEN NOT coalesce(regexp_full_match(p_snapshot, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                         AND TRY_CAST(p_snapshot AS DATE) IS NOT NULL, false) THEN 'bad_snapshot_date'
+  END AS reason
+FROM ({DECODED_RAW_SQL})
+"""
+
+CLEAN_LISTINGS_SQL = f"""
+WITH v AS ({VALIDATED_RAW_SQL}),
+c AS (
+  SELECT id, p_item_id AS item_id, p_title AS listing_title, p_category AS category, v_price AS price,
+         coalesce({_money('p_shipping')}, 0)::DECIMAL(18,2) AS shipping_cost,
+         CASE WHEN coalesce(p_condition, '') = '' THEN 'Unknown'
+              WHEN lower(p_condition) LIKE '%new%' THEN 'New'
+              WHEN lower(p_condition) LIKE '%refurb%' THEN 'Refurbished'
+              WHEN lower(p_condition) LIKE '%used%' THEN 'Used'
+              ELSE p_condition END AS condition,
+         p_location AS seller_location,
+         CASE WHEN regexp_full_match(p_created, '{_ISO_DT}')
+               AND (NOT contains(p_created, 'T') OR TRY_CAST(p_created AS TIMESTAMPTZ) IS NOT NULL)
+              THEN TRY_CAST(substr(p_created, 1, 10) AS DATE) END AS item_creation_date,
+         v_snapshot AS snapshot_date,
+         row_number() OVER (PARTITION BY p_item_id, v_snapshot ORDER BY id) AS rn
+  FROM v WHERE reason IS NULL)
+SELECT id, item_id, listing_title, category, price, shipping_cost,
+       CAST(price + shipping_cost AS DECIMAL(18,2)) AS total_price, condition, seller_location,
+       item_creation_date, snapshot_date,
+       CASE WHEN price < 20 THEN 'Low' WHEN price < 100 THEN 'Mid' ELSE 'High' END AS price_bucket
+FROM c WHERE rn = 1
+"""
+
+QUARANTINE_REPORT_SQL = f"""
+WITH v AS ({VALIDATED_RAW_SQL}),
+t AS (SELECT load_date, count(*) AS n FROM raw_listings GROUP BY load_date)
+SELECT v.load_date, v.reason, count(*) AS rejected_rows, count(*) / any_value(t.n)::DOUBLE AS share
+FROM v JOIN t USING (load_date) WHERE v.reason IS NOT NULL GROUP BY v.load_date, v.reason
+"""
+
+AUDIT_UNLOADED_SQL = f"""
+WITH d AS ({DECODED_RAW_SQL})
+SELECT d.item_id AS raw_item_id,
+       CASE WHEN d.is_obj THEN json_extract_string(d.payload, '$.price') END AS raw_price,
+       NULL::VARCHAR AS clean_item_id, NULL::DECIMAL(18,2) AS clean_price
+FROM d WHERE NOT EXISTS (
+  SELECT 1 FROM listing_history h
+  WHERE h.item_id = d.item_id AND strftime(h.snapshot_date, '%Y-%m-%d') = d.p_snapshot)
+"""
+
+RECONCILE_COUNTS_SQL = f"""
+WITH v AS ({VALIDATED_RAW_SQL}),
+r AS (SELECT v_snapshot AS snapshot_date, count(*) AS raw_rows FROM v GROUP BY 1),
+c AS (SELECT snapshot_date, count(*) AS clean_rows FROM listing_history GROUP BY 1)
+SELECT coalesce(r.snapshot_date, c.snapshot_date) AS snapshot_date, coalesce(raw_rows, 0) AS raw_rows,
+       coalesce(clean_rows, 0) AS clean_rows, coalesce(raw_rows, 0) - coalesce(clean_rows, 0) AS difference
+FROM r FULL OUTER JOIN c ON r.snapshot_date IS NOT DISTINCT FROM c.snapshot_date
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH v AS ({VALIDATED_RAW_SQL})
+SELECT v_snapshot AS snapshot_date, CAST(load_date - v_snapshot AS INTEGER) AS lag_days, count(*) AS rows,
+       count(*) FILTER (WHERE reason IS NULL) AS valid_rows
+FROM v WHERE v_snapshot IS NOT NULL GROUP BY 1, 2
+"""
+
+CURRENCY_AUDIT_SQL = f"""
+WITH v AS ({VALIDATED_RAW_SQL})
+SELECT p_currency AS currency, count(*) AS rows, count(DISTINCT p_item_id) AS items,
+       {_m('v_price')} AS avg_price
+FROM v WHERE reason IS NULL GROUP BY 1
+"""
+
+RAW_SQL = {
+    "clean_listings": CLEAN_LISTINGS_SQL,
+    "quarantine_report": QUARANTINE_REPORT_SQL,
+    "audit_unloaded": AUDIT_UNLOADED_SQL,
+    "reconcile_counts": RECONCILE_COUNTS_SQL,
+    "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
+    "currency_audit": CURRENCY_AUDIT_SQL,
+}
+ALL.update(RAW_SQL)

@@ -6,7 +6,7 @@ folder, and returns the operator's DataFrame with the documented columns.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.operators import analytics, distribution, history, measures
+from pricelens.operators import analytics, distribution, history, measures, model
 from pricelens.sources.tables import read_table
 
 
@@ -200,3 +200,7 @@ def approx_daily_median_price(spark, base_dir):
 
 def approx_distinct_items(spark, base_dir):
     return distribution.approx_distinct_items(_history(spark, base_dir))
+
+
+def price_suggestion_model(spark, base_dir):
+    return model.price_suggestion_model(_history(spark, base_dir))
