@@ -25,13 +25,24 @@ BAD_SNAPSHOT_DATE = "bad_snapshot_date"
 REASONS = [BAD_PAYLOAD, MISSING_ITEM_ID, BAD_PRICE, BAD_SNAPSHOT_DATE]
 
 
+def _computed_once(df: DataFrame, **exprs) -> DataFrame:
+    """Adds columns through a one-row ``inline``, so each JSON parse runs once per row.
+
+    The optimizer would otherwise push later filters below the projection and
+    copy the parse into every predicate that reads a parsed field; predicates
+    on a generator's output stay above it.
+    """
+    one = F.array(F.struct(*[e.alias(n) for n, e in exprs.items()]))
+    return df.select("*", F.inline(one))
+
+
 def decode_raw(raw: DataFrame) -> DataFrame:
     """Adds ``payload`` (unwrapped text), ``is_object`` and ``rec`` (the staged record as text)."""
-    payload = unwrap_payload(F.col("raw_json"))
-    return (
-        raw.withColumn("payload", payload)
-        .withColumn("is_object", is_json_object(F.col("payload")))
-        .withColumn("rec", F.when(F.col("is_object"), parse_record(F.col("payload"))))
+    unwrapped = _computed_once(raw, payload=unwrap_payload(F.col("raw_json")))
+    return _computed_once(
+        unwrapped,
+        is_object=is_json_object(F.col("payload")),
+        rec=F.when(F.json_object_keys(F.col("payload")).isNotNull(), parse_record(F.col("payload"))),
     )
 
 

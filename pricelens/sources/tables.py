@@ -35,3 +35,21 @@ def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
 def append_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
     """Appends rows to a Parquet table partitioned by ``partition_col``."""
     df.write.mode("append").partitionBy(partition_col).parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the input has fewer partitions than cores.
+
+    JSON parsing is CPU-bound; a table stored as one unsplittable file would
+    otherwise be parsed by one task. A large table arrives in many splits and
+    is left as it is, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_raw_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw table of a folder of tables, spread over the cores for payload parsing."""
+    return spread(read_table(spark, base_dir, "raw_listings"))
