@@ -3,7 +3,7 @@
 Exact figures go through ``ranking.price_levels``: rows are counted per
 distinct price first, so the sorted work per group is bounded by its distinct
 prices. The approximate figures use Spark's mergeable sketches
-(``percentile_approx``, HyperLogLog++), which combine partially on the map side.
+(``percentile_approx`` and HLL sketches), which combine partially on the map side.
 """
 
 from pyspark.sql import DataFrame
@@ -16,8 +16,8 @@ BAND_PROBS = [0.25, 0.5, 0.75]
 SKETCH_PROBS = [0.1, 0.25, 0.5, 0.75, 0.9]
 # Sketch accuracy: a rank error of about 1/ACCURACY of the group's rows.
 SKETCH_ACCURACY = 10000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# log2 of the distinct-count sketch's register count: about 0.8% relative error.
+DISTINCT_LG_K = 14
 
 
 def price_percentile_rank(df: DataFrame) -> DataFrame:
@@ -94,11 +94,21 @@ def approx_daily_median_price(df: DataFrame, accuracy: int = SKETCH_ACCURACY) ->
     )
 
 
-def approx_distinct_items(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Approximate distinct items per category and day, plus per category over all days (null date)."""
-    out = df.rollup("category", "snapshot_date").agg(
-        F.grouping("category").alias("gc"),
-        F.count("*").alias("rows"),
-        F.approx_count_distinct("item_id", rsd).alias("distinct_items"),
+def approx_distinct_items(df: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """Approximate distinct items per category and day, plus per category over all days (null date).
+
+    Each category-day gets a DataSketches HLL sketch; the all-days figure is
+    the union of that category's day sketches, so the history is read once.
+    Small groups stay in the sketch's exact list mode, large ones carry a
+    relative standard error of about ``1.04 / sqrt(2 ** lg_k)``.
+    """
+    days = df.groupBy("category", "snapshot_date").agg(
+        F.count("*").alias("rows"), F.hll_sketch_agg("item_id", lg_k).alias("sketch")
+    )
+    totals = days.groupBy("category").agg(
+        F.sum("rows").alias("rows"), F.hll_union_agg("sketch").alias("sketch")
+    ).select("category", F.lit(None).cast("date").alias("snapshot_date"), "rows", "sketch")
+    both = days.select("category", "snapshot_date", "rows", "sketch").unionByName(totals)
+    return both.select(
+        "category", "snapshot_date", F.col("rows").cast("long"), F.hll_sketch_estimate("sketch").alias("distinct_items")
     )
-    return out.where(F.col("gc") == 0).select("category", "snapshot_date", "rows", "distinct_items")
