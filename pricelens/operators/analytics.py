@@ -191,3 +191,27 @@ def listing_age_by_category(df: DataFrame) -> DataFrame:
         F.avg(age.cast("double")).alias("avg_age_days"),
         F.max(age).cast("int").alias("max_age_days"),
     )
+
+
+def seller_country_price_gap(df: DataFrame) -> DataFrame:
+    """Per category, day and seller country: rows, mean price, the category-day mean, and the gap.
+
+    ``price_gap`` is the country's unrounded mean minus the category-day's
+    unrounded mean, rounded half away from zero to 2 places; it shows where
+    sellers from one country price above or below their category that day.
+    """
+    per = df.groupBy("category", "snapshot_date", "seller_location").agg(
+        F.count("*").alias("listings"), F.sum("price").alias("s"), F.count("price").alias("n")
+    )
+    w = Window.partitionBy("category", "snapshot_date")
+    mean = F.try_divide(F.col("s"), F.col("n").cast("decimal(18,0)"))
+    cat_mean = F.try_divide(F.sum("s").over(w), F.sum("n").over(w).cast("decimal(18,0)"))
+    return per.select(
+        "category",
+        "snapshot_date",
+        "seller_location",
+        "listings",
+        F.round(mean, 2).cast(MONEY).alias("avg_price"),
+        F.round(cat_mean, 2).cast(MONEY).alias("category_avg_price"),
+        F.round(mean - cat_mean, 2).cast(MONEY).alias("price_gap"),
+    )

@@ -204,3 +204,7 @@ def approx_distinct_items(spark, base_dir):
 
 def price_suggestion_model(spark, base_dir):
     return model.price_suggestion_model(_history(spark, base_dir))
+
+
+def seller_country_price_gap(spark, base_dir):
+    return analytics.seller_country_price_gap(_history(spark, base_dir))

@@ -152,3 +152,34 @@ def test_raw_duplicate_audit_matches_python(spark, data_root, folder):
                 keys.add(k)
     got = {r["load_date"]: [r["rows"], r["reloaded_rows"], r["repeated_keys"]] for r in raw_jobs.raw_duplicate_audit(spark, base).collect()}
     assert got == dict(want)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_seller_country_price_gap_matches_python(spark, data_root, folder):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from pricelens.plans import history_jobs
+
+    rows = _rows(f"{data_root}/{folder}/listing_history.parquet")
+    groups, cats = defaultdict(list), defaultdict(list)
+    counts = defaultdict(int)
+    for r in rows:
+        key = (r["category"], r["snapshot_date"])
+        counts[key + (r["seller_location"],)] += 1
+        if r["price"] is not None:
+            groups[key + (r["seller_location"],)].append(r["price"])
+            cats[key].append(r["price"])
+
+    def mean(xs):
+        return sum(xs) / Decimal(len(xs)) if xs else None
+
+    def r2(x):
+        return None if x is None else x.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+    want = set()
+    for key, n in counts.items():
+        m, c = mean(groups.get(key, [])), mean(cats.get(key[:2], []))
+        gap = None if m is None or c is None else m - c
+        want.add(key + (n, r2(m), r2(c), r2(gap)))
+    got = {tuple(r) for r in history_jobs.seller_country_price_gap(spark, f"{data_root}/{folder}").collect()}
+    assert got == want
