@@ -12,7 +12,8 @@ never ends. The helpers here rank through small aggregated tables instead:
 
 Ties inside one price are broken by further keys the same way, one level at a
 time, so no level sorts more than the distinct values of its key within one
-parent value.
+parent value. Row ranks first check the largest group's size: groups that one
+task can sort take a single window, larger ones the levels.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -90,15 +91,39 @@ def tile_of_rank(rank: Column, n: Column, tiles: int) -> Column:
     ).cast("int")
 
 
-def row_ranks(df: DataFrame, group_cols, order_cols) -> DataFrame:
+# Largest group that one task may sort: above it, ranks come from aggregated levels.
+WINDOW_GROUP_LIMIT = 1_000_000
+
+
+def largest_group(df: DataFrame, group_cols) -> int:
+    """Rows in the largest group: one aggregate, gathered as a single number."""
+    sizes = df.groupBy(*group_cols).agg(F.count("*").alias("n")) if group_cols else df.select(F.count("*").alias("n"))
+    return sizes.agg(F.max("n")).first()[0] or 0
+
+
+def row_ranks(df: DataFrame, group_cols, order_cols, window_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
     """Adds ``row_rank`` (1-based position by ``order_cols``) and ``group_rows`` within each group.
 
     ``order_cols`` is a list of ``(column_name, nulls_last)`` pairs, ascending,
-    and must make the order total within a group. Level ``j`` counts rows per
+    and must make the order total within a group. When the largest group holds
+    at most ``window_limit`` rows, one window ranks the rows, each group sorted
+    by one task. Beyond that, level ``j`` counts rows per
     ``(group, key_1 .. key_j)``, takes a running total of those counts within
     ``(group, key_1 .. key_j-1)`` over that aggregated table, and joins the
-    offset back to the rows.
+    offset back to the rows, so no task sorts more than one level's distinct
+    values under one parent.
     """
+    if largest_group(df, group_cols) <= window_limit:
+        order = [F.col(c).asc_nulls_last() if last else F.col(c).asc_nulls_first() for c, last in order_cols]
+        w = Window.partitionBy(*group_cols).orderBy(*order)
+        return df.withColumn("row_rank", F.row_number().over(w).cast("long")).withColumn(
+            "group_rows", F.count("*").over(Window.partitionBy(*group_cols))
+        )
+    return leveled_row_ranks(df, group_cols, order_cols)
+
+
+def leveled_row_ranks(df: DataFrame, group_cols, order_cols) -> DataFrame:
+    """``row_ranks`` through aggregated levels only, for groups too large for one task."""
     keyed = df.withColumn("_gk", group_key(group_cols)).withColumn("_offset", F.lit(0).cast("long"))
     parent = ["_gk"]
     for c, nulls_last in order_cols:

@@ -86,3 +86,22 @@ def test_plans_stay_in_the_jvm_and_prune(spark, data_root):
     assert "ReadSchema: struct<id:bigint,raw_json:string>" in clean
     for text in (scan, top, clean):
         assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_leveled_ranks_equal_window_ranks(spark):
+    import random
+
+    from pricelens.operators.ranking import leveled_row_ranks, row_ranks
+
+    rnd = random.Random(7)
+    rows = [
+        (rnd.choice(["a", "b", None]), rnd.choice([None, 1.0, 2.0, 2.0, 3.5]), f"i{rnd.randint(0, 30)}", d)
+        for d in range(400)
+    ]
+    df = spark.createDataFrame(rows, "g string, price double, item_id string, day int")
+    order = [("price", True), ("item_id", True), ("day", True)]
+    small = {(r.g, r.day): (r.row_rank, r.group_rows) for r in row_ranks(df, ["g"], order, window_limit=10**6).collect()}
+    big = {(r.g, r.day): (r.row_rank, r.group_rows) for r in leveled_row_ranks(df, ["g"], order).collect()}
+    forced = {(r.g, r.day): (r.row_rank, r.group_rows) for r in row_ranks(df, ["g"], order, window_limit=1).collect()}
+    assert small == big == forced
+    assert len(small) == 400
