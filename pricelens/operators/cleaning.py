@@ -113,3 +113,8 @@ def clean_listings(raw: DataFrame) -> DataFrame:
 def new_keys_only(batch: DataFrame, existing: DataFrame, key=LISTING_KEY) -> DataFrame:
     """Drops incoming rows whose key the clean table already holds."""
     return batch.join(existing.select(*key), on=key, how="left_anti")
+
+
+def scan_raw_day(raw: DataFrame, run_date: str) -> DataFrame:
+    """Raw rows loaded on ``run_date``, whatever their snapshot date; prunes ``load_date`` partitions."""
+    return raw.where(F.col("load_date") == F.lit(run_date).cast("date"))

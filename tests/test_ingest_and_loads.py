@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pricelens.operators import ingest, loading
 from pricelens.plans import load
 from pricelens.schemas import CATEGORIES, HISTORY_COLUMNS, LISTING_HISTORY, RAW_LISTINGS, SEARCH_PAGES, STAGED_LINES
-from pricelens.sources.staged import read_staged_lines, write_staged_lines
+from pricelens.sources.staged import read_staged_array, read_staged_lines, write_staged_lines
 
 T0 = datetime.datetime(2026, 11, 23, 8, 0, 0)
 
@@ -207,3 +207,13 @@ def test_load_raw_appends_with_new_ids(spark, scratch):
     assert first.counts["not_loaded"] == 1
     assert load.read_raw(spark, raw_path).count() == 3
     assert [c for c in load.read_clean(spark, os.path.join(scratch, "none")).columns] == HISTORY_COLUMNS
+
+
+def test_staged_json_array_file(spark, scratch):
+    # A made-up snapshot file holding one pretty-printed JSON array of records.
+    path = os.path.join(scratch, "snapshot.json")
+    with open(path, "w", encoding="utf-8") as fh:
+        json.dump([{"item_id": "A", "extra": 1}, {"item_id": "B", "price": None}], fh, indent=2)
+    rows = read_staged_array(spark, path).orderBy("line_no").collect()
+    assert [json.loads(r.line) for r in rows] == [{"item_id": "A", "extra": 1}, {"item_id": "B", "price": None}]
+    assert [r.line_no for r in rows] == [1, 2]
