@@ -39,11 +39,8 @@ def _computed_once(df: DataFrame, **exprs) -> DataFrame:
 def decode_raw(raw: DataFrame) -> DataFrame:
     """Adds ``payload`` (unwrapped text), ``is_object`` and ``rec`` (the staged record as text)."""
     unwrapped = _computed_once(raw, payload=unwrap_payload(F.col("raw_json")))
-    return _computed_once(
-        unwrapped,
-        is_object=is_json_object(F.col("payload")),
-        rec=F.when(F.json_object_keys(F.col("payload")).isNotNull(), parse_record(F.col("payload"))),
-    )
+    checked = _computed_once(unwrapped, is_object=is_json_object(F.col("payload")))
+    return _computed_once(checked, rec=F.when(F.col("is_object"), parse_record(F.col("payload"))))
 
 
 def rejection_reason() -> Column:

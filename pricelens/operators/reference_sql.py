@@ -452,7 +452,7 @@ SELECT r.*, p.payload, p.is_obj,
   CASE WHEN p.is_obj THEN json_extract_string(p.payload, '$.item_creation_date') END AS p_created,
   CASE WHEN p.is_obj THEN json_extract_string(p.payload, '$.snapshot_date') END AS p_snapshot
 FROM raw_listings r,
-LATERAL (SELECT q.payload, coalesce(json_valid(q.payload) AND json_type(q.payload) = 'OBJECT', false) AS is_obj
+LATERAL (SELECT q.payload, (CASE WHEN json_valid(q.payload) THEN json_type(q.payload) = 'OBJECT' ELSE false END) AS is_obj
          FROM (SELECT CASE WHEN ltrim(r.raw_json) LIKE '"%' THEN json_extract_string(r.raw_json, '$')
                       ELSE r.raw_json END AS payload) q) p
 """
@@ -543,3 +543,47 @@ RAW_SQL = {
     "currency_audit": CURRENCY_AUDIT_SQL,
 }
 ALL.update(RAW_SQL)
+
+# A text is one JSON object when it parses whole and its top-level value is an object.
+_IS_OBJECT = "(CASE WHEN json_valid({x}) THEN json_type({x}) = 'OBJECT' ELSE false END)"
+
+STAGED_LINE_AUDIT_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (run_id, line_no) run_id, line_no, line FROM staged_lines),
+f AS (SELECT run_id, line_no, line, regexp_full_match(coalesce(line, ''), '\\s*') AS blank,
+             {_IS_OBJECT.format(x='line')} AS obj FROM d),
+t AS (SELECT run_id, count(*) AS all_rows FROM staged_lines GROUP BY run_id)
+SELECT f.run_id, count(*) AS lines, any_value(t.all_rows) - count(*) AS repeated_lines,
+       count(*) FILTER (WHERE blank) AS blank_lines,
+       count(*) FILTER (WHERE NOT blank AND NOT obj) AS bad_lines,
+       count(*) FILTER (WHERE obj) AS records,
+       count(*) FILTER (WHERE obj AND coalesce(CASE WHEN obj THEN json_extract_string(line, '$.item_id') END, '') = '')
+         AS records_without_item_id
+FROM f JOIN t USING (run_id) GROUP BY f.run_id
+"""
+
+PAYLOAD_FIELD_AUDIT_SQL = f"""
+WITH d AS ({DECODED_RAW_SQL}),
+k AS (SELECT payload, unnest(list_distinct(json_keys(payload))) AS field FROM d WHERE is_obj)
+SELECT field, count(*) AS rows,
+       count(*) FILTER (WHERE json_type(payload, '$."' || field || '"') = 'NULL') AS null_rows,
+       field IN ('item_id', 'listing_title', 'category', 'price', 'currency', 'shipping_cost', 'condition',
+                 'seller_location', 'item_creation_date', 'snapshot_date', 'scraped_at') AS expected
+FROM k GROUP BY field
+"""
+
+CROSS_CATEGORY_ITEMS_SQL = f"""
+WITH v AS ({VALIDATED_RAW_SQL})
+SELECT p_item_id AS item_id, v_snapshot AS snapshot_date,
+       list_sort(list(DISTINCT p_category) FILTER (WHERE p_category IS NOT NULL)) AS categories,
+       count(*) AS rows, arg_min_null(p_category, id) AS kept_category
+FROM v WHERE reason IS NULL GROUP BY 1, 2
+HAVING count(DISTINCT p_category) >= 2
+"""
+
+ALL.update(
+    {
+        "staged_line_audit": STAGED_LINE_AUDIT_SQL,
+        "payload_field_audit": PAYLOAD_FIELD_AUDIT_SQL,
+        "cross_category_items": CROSS_CATEGORY_ITEMS_SQL,
+    }
+)
