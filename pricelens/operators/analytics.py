@@ -215,3 +215,26 @@ def seller_country_price_gap(df: DataFrame) -> DataFrame:
         F.round(cat_mean, 2).cast(MONEY).alias("category_avg_price"),
         F.round(mean - cat_mean, 2).cast(MONEY).alias("price_gap"),
     )
+
+
+# Price endings looked for, in the order they are tested, as the cents digits.
+PRICE_ENDINGS = [("99", ".99"), ("95", ".95"), ("00", ".00")]
+
+
+def price_ending_mix(df: DataFrame, endings=PRICE_ENDINGS) -> DataFrame:
+    """Per category, how many priced rows end in .99, .95 or .00 and how many in other cents.
+
+    Charm prices (.99, .95) against round prices show how sellers in a
+    category set prices; ``share`` is over the category's priced rows.
+    """
+    cents = F.format_string("%02d", (F.abs(F.col("price")) * 100 % 100).cast("int"))
+    label = F.lit("other")
+    for digits, name in reversed(endings):
+        label = F.when(cents == digits, F.lit(name)).otherwise(label)
+    counts = (
+        df.where(F.col("price").isNotNull())
+        .withColumn("ending", label)
+        .groupBy("category", "ending")
+        .agg(F.count("*").alias("listings"))
+    )
+    return counts.withColumn("share", share(F.col("listings"), F.sum("listings").over(Window.partitionBy("category"))))

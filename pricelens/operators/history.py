@@ -9,7 +9,7 @@ instead, which combines on the map side.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.functions.money import pct_change
+from pricelens.functions.money import pct_change, share
 from pricelens.schemas import MONEY
 
 
@@ -183,3 +183,30 @@ def top_price_movers(df: DataFrame, n: int = 5) -> DataFrame:
             "pct_change",
         )
     )
+
+
+def price_stickiness(df: DataFrame) -> DataFrame:
+    """Per category, how often listings seen on several days keep their price.
+
+    An item counts in the category of its latest row. ``observations`` are
+    consecutive pairs of its rows with both prices known; ``changes`` those
+    whose prices differ. ``never_changed_share`` is the share of multi-day
+    items with no change; ``change_rate`` is changes over observations.
+    """
+    flagged = _changes(df).withColumn(
+        "observed", F.col("price").isNotNull() & F.col("previous_price").isNotNull()
+    ).withColumn("changed", _is_change())
+    items = flagged.groupBy("item_id").agg(
+        F.max_by("category", "snapshot_date").alias("category"),
+        F.count("*").alias("days"),
+        F.count_if("observed").alias("observations"),
+        F.count_if("changed").alias("changes"),
+    )
+    multi = items.where(F.col("days") >= 2)
+    return multi.groupBy("category").agg(
+        F.count("*").alias("items"),
+        share(F.count_if(F.col("changes") == 0), F.count("*")).alias("never_changed_share"),
+        F.sum("observations").alias("observations"),
+        F.sum("changes").alias("changes"),
+        share(F.sum("changes"), F.sum("observations")).alias("change_rate"),
+    )

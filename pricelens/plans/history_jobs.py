@@ -208,3 +208,11 @@ def price_suggestion_model(spark, base_dir):
 
 def seller_country_price_gap(spark, base_dir):
     return analytics.seller_country_price_gap(_history(spark, base_dir))
+
+
+def price_ending_mix(spark, base_dir):
+    return analytics.price_ending_mix(_history(spark, base_dir))
+
+
+def price_stickiness(spark, base_dir):
+    return history.price_stickiness(_history(spark, base_dir))

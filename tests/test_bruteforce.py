@@ -183,3 +183,44 @@ def test_seller_country_price_gap_matches_python(spark, data_root, folder):
         want.add(key + (n, r2(m), r2(c), r2(gap)))
     got = {tuple(r) for r in history_jobs.seller_country_price_gap(spark, f"{data_root}/{folder}").collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_price_ending_mix_matches_python(spark, data_root, folder):
+    from pricelens.plans import history_jobs
+
+    rows = [r for r in _rows(f"{data_root}/{folder}/listing_history.parquet") if r["price"] is not None]
+    counts = defaultdict(int)
+    per_cat = defaultdict(int)
+    for r in rows:
+        cents = f"{abs(r['price']):.2f}"[-2:]
+        ending = {"99": ".99", "95": ".95", "00": ".00"}.get(cents, "other")
+        counts[(r["category"], ending)] += 1
+        per_cat[r["category"]] += 1
+    want = {(c, e, n, n / per_cat[c]) for (c, e), n in counts.items()}
+    got = {tuple(r) for r in history_jobs.price_ending_mix(spark, f"{data_root}/{folder}").collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_price_stickiness_matches_python(spark, data_root, folder):
+    from pricelens.plans import history_jobs
+
+    by_item = defaultdict(list)
+    for r in _rows(f"{data_root}/{folder}/listing_history.parquet"):
+        by_item[r["item_id"]].append(r)
+    agg = defaultdict(lambda: [0, 0, 0, 0])
+    for item, rs in by_item.items():
+        if item is None or len(rs) < 2:
+            continue
+        rs.sort(key=lambda r: r["snapshot_date"])
+        obs = sum(1 for a, b in zip(rs, rs[1:]) if a["price"] is not None and b["price"] is not None)
+        chg = sum(1 for a, b in zip(rs, rs[1:]) if a["price"] is not None and b["price"] is not None and a["price"] != b["price"])
+        a = agg[rs[-1]["category"]]
+        a[0] += 1
+        a[1] += chg == 0
+        a[2] += obs
+        a[3] += chg
+    want = {(c, n, z / n, o, ch, (ch / o) if o else None) for c, (n, z, o, ch) in agg.items()}
+    got = {tuple(r) for r in history_jobs.price_stickiness(spark, f"{data_root}/{folder}").collect()}
+    assert got == want
