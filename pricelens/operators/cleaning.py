@@ -36,10 +36,15 @@ def _computed_once(df: DataFrame, **exprs) -> DataFrame:
     return df.select("*", F.inline(one))
 
 
+def decode_payload(raw: DataFrame) -> DataFrame:
+    """Adds ``payload`` (the raw JSON with one string layer removed) and ``is_object``."""
+    unwrapped = _computed_once(raw, payload=unwrap_payload(F.col("raw_json")))
+    return _computed_once(unwrapped, is_object=is_json_object(F.col("payload")))
+
+
 def decode_raw(raw: DataFrame) -> DataFrame:
     """Adds ``payload`` (unwrapped text), ``is_object`` and ``rec`` (the staged record as text)."""
-    unwrapped = _computed_once(raw, payload=unwrap_payload(F.col("raw_json")))
-    checked = _computed_once(unwrapped, is_object=is_json_object(F.col("payload")))
+    checked = decode_payload(raw)
     return _computed_once(checked, rec=F.when(F.col("is_object"), parse_record(F.col("payload"))))
 
 
