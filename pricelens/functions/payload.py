@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricelens.schemas import STAGED_RECORD
+from pricelens.schemas import STAGED_FIELDS, STAGED_RECORD
 
 
 def unwrap_payload(raw_json: Column) -> Column:
@@ -16,6 +16,39 @@ def unwrap_payload(raw_json: Column) -> Column:
     return F.when(F.ltrim(raw_json).startswith('"'), F.get_json_object(raw_json, "$")).otherwise(raw_json)
 
 
+def payload_fields(payload: Column) -> Column:
+    """The payload's top-level fields as a map of name to value text, in one parse.
+
+    Strings keep their content, other values become their JSON text, JSON null
+    stays null; anything but an object gives null.
+    """
+    return F.from_json(payload, "map<string,string>")
+
+
+def ends_object(payload: Column) -> Column:
+    """True when the text's last non-blank character closes an object."""
+    return F.btrim(payload, F.lit(" \t\r\n")).endswith("}")
+
+
+def object_fields(payload: Column) -> Column:
+    """The payload's field map when the whole text is one JSON object, else null.
+
+    The parser stops at the object's closing brace, so the text must also end
+    there: an object followed by other text is not one object.
+    """
+    return F.when(ends_object(payload), payload_fields(payload))
+
+
+def field_value(fields: Column, name: str) -> Column:
+    """A field's value text from a field map; a repeated field gives its first value."""
+    return F.element_at(fields, F.lit(name))
+
+
+def record_from_fields(fields: Column) -> Column:
+    """The staged record's eleven fields as text, taken from a field map."""
+    return F.struct(*[field_value(fields, n).alias(n) for n in STAGED_FIELDS])
+
+
 def is_json_object(payload: Column) -> Column:
     """True when the text is one valid JSON object.
 

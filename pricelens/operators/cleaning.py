@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.dates import leading_date, strict_date
 from pricelens.functions.labels import normalize_condition, price_bucket
 from pricelens.functions.money import parse_money
-from pricelens.functions.payload import is_json_object, parse_record, unwrap_payload
+from pricelens.functions.payload import object_fields, record_from_fields, unwrap_payload
 from pricelens.schemas import CLEAN_COLUMNS, LISTING_KEY, MONEY
 
 # Rejection reasons, in the order they are tested.
@@ -37,15 +37,19 @@ def _computed_once(df: DataFrame, **exprs) -> DataFrame:
 
 
 def decode_payload(raw: DataFrame) -> DataFrame:
-    """Adds ``payload`` (the raw JSON with one string layer removed) and ``is_object``."""
-    unwrapped = _computed_once(raw, payload=unwrap_payload(F.col("raw_json")))
-    return _computed_once(unwrapped, is_object=is_json_object(F.col("payload")))
+    """Adds ``payload`` (the raw JSON with one string layer removed), ``fields`` and ``is_object``.
+
+    ``fields`` maps each top-level field to its value text; it is null unless
+    the payload is one JSON object.
+    """
+    payload = unwrap_payload(F.col("raw_json"))
+    parsed = _computed_once(raw, payload=payload, fields=object_fields(payload))
+    return parsed.withColumn("is_object", F.col("fields").isNotNull())
 
 
 def decode_raw(raw: DataFrame) -> DataFrame:
-    """Adds ``payload`` (unwrapped text), ``is_object`` and ``rec`` (the staged record as text)."""
-    checked = decode_payload(raw)
-    return _computed_once(checked, rec=F.when(F.col("is_object"), parse_record(F.col("payload"))))
+    """Adds ``payload`` (unwrapped text), ``fields``, ``is_object`` and ``rec`` (the staged record as text)."""
+    return decode_payload(raw).withColumn("rec", F.when(F.col("is_object"), record_from_fields(F.col("fields"))))
 
 
 def rejection_reason() -> Column:
