@@ -50,12 +50,8 @@ def record_from_fields(fields: Column) -> Column:
 
 
 def is_json_object(payload: Column) -> Column:
-    """True when the text is one valid JSON object.
-
-    ``json_object_keys`` stops at the object's closing brace, so the text must
-    also end there: an object followed by other text is not one object.
-    """
-    return F.coalesce(F.json_object_keys(payload).isNotNull() & payload.rlike(r"\}\s*$"), F.lit(False))
+    """True when the text is one valid JSON object."""
+    return F.coalesce(object_fields(payload).isNotNull(), F.lit(False))
 
 
 def parse_record(payload: Column) -> Column:
