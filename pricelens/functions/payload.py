@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricelens.schemas import STAGED_FIELDS, STAGED_RECORD
+from pricelens.schemas import PAYLOAD_SCHEMA, STAGED_FIELDS
 
 
 def unwrap_payload(raw_json: Column) -> Column:
@@ -22,7 +22,7 @@ def payload_fields(payload: Column) -> Column:
     Strings keep their content, other values become their JSON text, JSON null
     stays null; anything but an object gives null.
     """
-    return F.from_json(payload, "map<string,string>")
+    return F.from_json(payload, PAYLOAD_SCHEMA)
 
 
 def ends_object(payload: Column) -> Column:
@@ -54,11 +54,6 @@ def is_json_object(payload: Column) -> Column:
     return F.coalesce(object_fields(payload).isNotNull(), F.lit(False))
 
 
-def parse_record(payload: Column) -> Column:
-    """The staged record's eleven fields as text; unknown fields are ignored."""
-    return F.from_json(payload, STAGED_RECORD)
-
-
 def json_value(text: Column) -> Column:
     """A JSON text parsed as a ``VARIANT``, or null when it is not valid JSON.
 

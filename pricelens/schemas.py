@@ -20,9 +20,10 @@ STAGED_FIELDS = [
     "scraped_at",
 ]
 
-# A staged record read as text. A JSON number (shipping_cost may be the number
-# 0) is read as its text.
-STAGED_RECORD = T.StructType([T.StructField(name, T.StringType()) for name in STAGED_FIELDS])
+# A raw payload is read with this explicit schema: each top-level field name
+# to its value as text. A JSON number (shipping_cost may be the number 0) reads
+# as its text, JSON null as null, and unknown fields are kept for the audits.
+PAYLOAD_SCHEMA = T.MapType(T.StringType(), T.StringType())
 
 CATEGORIES = T.StructType(
     [
