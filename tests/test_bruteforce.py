@@ -224,3 +224,72 @@ def test_price_stickiness_matches_python(spark, data_root, folder):
     want = {(c, n, z / n, o, ch, (ch / o) if o else None) for c, (n, z, o, ch) in agg.items()}
     got = {tuple(r) for r in history_jobs.price_stickiness(spark, f"{data_root}/{folder}").collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01", "sf0.1"])
+def test_price_suggestions_beat_the_category_median(spark, data_root, folder):
+    import statistics
+
+    from pricelens.plans import history_jobs
+
+    rows = _rows(f"{data_root}/{folder}/listing_history.parquet")
+    latest = max(r["snapshot_date"] for r in rows)
+    train = [r for r in rows if r["snapshot_date"] < latest and r["price"] is not None]
+    by_cat = defaultdict(list)
+    for r in train:
+        by_cat[r["category"]].append(float(r["price"]))
+    overall = statistics.median(float(r["price"]) for r in train)
+    medians = {c: statistics.median(v) for c, v in by_cat.items()}
+    out = history_jobs.price_suggestion_model(spark, f"{data_root}/{folder}")
+    got = out.collect()
+    again = out.collect()
+    assert sorted(got) == sorted(again)
+    on_d = [r for r in rows if r["snapshot_date"] == latest]
+    assert len(got) == len(on_d)
+    assert all(g.suggested_price is not None and g.suggested_price >= 0 for g in got)
+    suggested = defaultdict(list)
+    for g in got:
+        suggested[g.item_id].append(g.suggested_price)
+    model_err, base_err = [], []
+    for r in on_d:
+        if r["price"] is not None and r["price"] > 0:
+            p = float(r["price"])
+            model_err.append(abs(suggested[r["item_id"]][0] - p) / p)
+            base_err.append(abs(medians.get(r["category"], overall) - p) / p)
+    assert statistics.median(model_err) <= statistics.median(base_err)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_feed_health_matches_python(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    pages = _rows(f"{base}/search_pages.parquet")
+    configured = {c["category_id"] for c in _rows(f"{base}/categories.parquet")}
+    first = {}
+    for p in pages:
+        key = (p["run_id"], p["category_id"], p["page_offset"])
+        rank = (p["fetched_at"], p["body"] is None, p["status"], p["body"] or "")
+        if key not in first or rank < first[key][0]:
+            first[key] = (rank, p)
+    feeds = defaultdict(list)
+    for (run, cat, _), (_, p) in first.items():
+        feeds[(run, cat)].append(p)
+    want = set()
+    for (run, cat), ps in feeds.items():
+        ps.sort(key=lambda x: x["page_offset"])
+        kept, offered, end = 0, 0, None
+        for p in ps:
+            try:
+                body = json.loads(p["body"]) if p["body"] is not None else None
+            except ValueError:
+                body = None
+            items = body.get("itemSummaries") if isinstance(body, dict) else None
+            if p["status"] != 200 or not isinstance(items, list) or not items:
+                end = p
+                break
+            kept += 1
+            offered += len(items)
+        conf = cat in configured
+        want.add((run, cat, len(ps), kept, end and end["page_offset"], end and end["status"], offered,
+                  min(offered, 2000) if conf else 0, conf))
+    got = {tuple(r) for r in raw_jobs.feed_health_report(spark, base).collect()}
+    assert got == want
