@@ -55,3 +55,13 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the checkpoint folder for one run of a job."""
     base = checkpoint_dir(spark)
     return os.path.join(base, "pricelens", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def reliable_checkpoint(df):
+    """``df.checkpoint()`` into the session's checkpoint folder, naming one first when a local session has none.
+
+    A reliable checkpoint writes the rows to shared storage and cuts the
+    lineage, so a lost executor does not force the plan above it to rerun.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

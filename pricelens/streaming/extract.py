@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.operators import ingest
-from pricelens.schemas import SEARCH_PAGES
+from pricelens.session import reliable_checkpoint
+from pricelens.schemas import SEARCH_PAGES, STAGED_OUTPUT_COLUMNS
 from pricelens.sources.staged import write_staged_lines
 from pricelens.sources.tables import read_if_exists
 
@@ -53,7 +54,7 @@ def extract_runs(spark, ledger_table, categories, run_ids, records_table, staged
     pages = read_if_exists(spark, ledger_table, SEARCH_PAGES).where(F.col("run_id").isin(list(run_ids)))
     if hold_back:
         pages = released_pages(pages)
-    records = ingest.extract_listings(pages, categories).checkpoint()
+    records = reliable_checkpoint(ingest.extract_listings(pages, categories))
     _write_runs(records, records_table, staged_dir)
 
 
@@ -65,7 +66,7 @@ def update_batch(batch: DataFrame, categories: DataFrame, state_dir: str, staged
     if not runs:
         return
     stored = read_if_exists(spark, ledger, SEARCH_PAGES).where(F.col("run_id").isin(runs))
-    merged = stored.unionByName(batch.select(*stored.columns)).dropDuplicates().checkpoint()
+    merged = reliable_checkpoint(stored.unionByName(batch.select(*stored.columns)).dropDuplicates())
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(ledger)
     extract_runs(spark, ledger, categories, runs, f"{state_dir}/records", staged_dir, hold_back=True)
 
@@ -82,8 +83,6 @@ def release_held(spark: SparkSession, categories: DataFrame, state_dir: str, sta
 
 def read_records(spark: SparkSession, state_dir: str) -> DataFrame:
     """The staged records extracted so far, in the documented column order."""
-    from pricelens.schemas import STAGED_OUTPUT_COLUMNS
-
     return spark.read.parquet(f"{state_dir}/records").select(*STAGED_OUTPUT_COLUMNS)
 
 
@@ -105,7 +104,7 @@ def streaming_extract(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     pages = reader.parquet(pages_table)
-    categories = categories.checkpoint()
+    categories = reliable_checkpoint(categories)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         update_batch(batch, categories, state_dir, staged_dir)
