@@ -52,7 +52,7 @@ def pct_change(current: Column, previous: Column) -> Column:
 def mean_2dp_sql(col: str) -> str:
     """DuckDB SQL for the exact mean of a ``DECIMAL(18,2)`` column rounded half away from zero.
 
-    The reference queries work in integer cents, so no floating-point average
+    The DuckDB test statements work in integer cents, so no floating-point average
     is involved: ``sign(s) * ((2 * |s| + n) // (2 * n))`` cents for sum ``s``
     over ``n`` values.
     """
