@@ -27,7 +27,7 @@ def test_clean_batch_replayed_adds_nothing(spark, scratch):
     )
     first = incremental.load_batch(batch, clean, os.path.join(scratch, "q"), "2026-11-01 00:00:00")
     again = incremental.load_batch(batch, clean, os.path.join(scratch, "q"), "2026-11-01 00:05:00")
-    assert first == {"offered": 2, "inserted": 2} and again == {"offered": 2, "inserted": 0}
+    assert (first["offered"], first["inserted"]) == (2, 2) and (again["offered"], again["inserted"]) == (2, 0)
     rows = load.read_clean(spark, clean).collect()
     assert sorted((r.id, r.item_id) for r in rows) == [(1, "A"), (3, "B")]
     assert spark.read.parquet(os.path.join(scratch, "q")).count() == 1
@@ -59,3 +59,19 @@ def test_day_stats_batch_replayed_is_unchanged_and_late_lower_id_wins(spark, scr
     category_stats.update_batch(late, winners, stats)
     got = category_stats.read_stats(spark, stats).collect()
     assert [(r.listings, str(r.avg_price), str(r.max_price)) for r in got] == [(2, "30.00", "50.00")]
+
+
+def test_lower_id_in_a_later_batch_replaces_the_stream_row_only(spark, scratch):
+    clean, ledger = os.path.join(scratch, "clean"), os.path.join(scratch, "keys")
+    history = spark.createDataFrame([_raw(1, "H", "2026-10-01", "1.00")], RAW_LISTINGS)
+    incremental.load_batch(history, clean, None, "2026-11-01 00:00:00")
+    b1 = spark.createDataFrame([_raw(20, "A", "2026-10-01", "20.00"), _raw(21, "B", "2026-10-01", "21.00")], RAW_LISTINGS)
+    incremental.load_batch(b1, clean, None, "2026-11-01 01:00:00", ledger)
+    # Rows landed out of load order: lower ids for A and for the pre-existing key H.
+    b2 = spark.createDataFrame([_raw(5, "A", "2026-10-01", "5.00"), _raw(0, "H", "2026-10-01", "0.50")], RAW_LISTINGS)
+    out = incremental.load_batch(b2, clean, None, "2026-11-01 02:00:00", ledger)
+    assert out["replaced"] == 1 and out["inserted"] == 0
+    rows = sorted((r.item_id, r.id, str(r.price)) for r in load.read_clean(spark, clean).collect())
+    assert rows == [("A", 5, "5.00"), ("B", 21, "21.00"), ("H", 1, "1.00")]
+    again = incremental.load_batch(b2, clean, None, "2026-11-01 03:00:00", ledger)
+    assert again["replaced"] == 0 and again["inserted"] == 0
