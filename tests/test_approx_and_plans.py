@@ -84,6 +84,8 @@ def test_plans_stay_in_the_jvm_and_prune(spark, data_root):
     assert "WindowGroupLimit" in top
     clean = _plan(cleaning.clean_listings(read_table(spark, base, "raw_listings")))
     assert "ReadSchema: struct<id:bigint,raw_json:string>" in clean
+    # The dedup combines each key on the map side before the shuffle.
+    assert "partial_min_by" in clean
     for text in (scan, top, clean):
         assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
