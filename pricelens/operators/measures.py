@@ -224,3 +224,8 @@ def category_scorecard(df: DataFrame) -> DataFrame:
         F.col("lead.seller_location").alias("top_location"),
         share(F.col("lead.n"), F.col("listings")).alias("top_location_share"),
     )
+
+
+def category_share_trend(df: DataFrame) -> DataFrame:
+    """Per snapshot day and category: rows and their share of the day's rows, the market's mix over time."""
+    return _mix(df, "category", within=("snapshot_date",)).select("snapshot_date", "category", "listings", "share")

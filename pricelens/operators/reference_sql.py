@@ -587,3 +587,11 @@ ALL.update(
         "cross_category_items": CROSS_CATEGORY_ITEMS_SQL,
     }
 )
+
+CATEGORY_SHARE_TREND_SQL = """
+SELECT snapshot_date, category, count(*) AS listings,
+       count(*) / sum(count(*)) OVER (PARTITION BY snapshot_date)::DOUBLE AS share
+FROM listing_history GROUP BY snapshot_date, category
+"""
+
+ALL["category_share_trend"] = CATEGORY_SHARE_TREND_SQL

@@ -216,3 +216,7 @@ def price_ending_mix(spark, base_dir):
 
 def price_stickiness(spark, base_dir):
     return history.price_stickiness(_history(spark, base_dir))
+
+
+def category_share_trend(spark, base_dir):
+    return measures.category_share_trend(_history(spark, base_dir))
