@@ -210,3 +210,45 @@ def price_stickiness(df: DataFrame) -> DataFrame:
         F.sum("changes").alias("changes"),
         share(F.sum("changes"), F.sum("observations")).alias("change_rate"),
     )
+
+
+def relist_price_changes(df: DataFrame) -> DataFrame:
+    """Every return of a listing after days unseen, with its price before the gap and after it.
+
+    A listing's days split into runs of consecutive calendar days; each pair of
+    consecutive runs is one return. ``price_before`` is the price on the last
+    day of the earlier run, ``price_after`` on the first day of the next; the
+    change shows whether sellers relist cheaper. Windows are per item, so they
+    are bounded by the number of days.
+    """
+    days = df.groupBy("item_id", "snapshot_date").agg(
+        F.min_by("price", "id").alias("price"), F.min_by("category", "id").alias("category")
+    )
+    w = Window.partitionBy("item_id").orderBy("snapshot_date")
+    islands = days.withColumn("island", F.date_sub("snapshot_date", F.row_number().over(w).cast("int")))
+    runs = islands.groupBy("item_id", "island").agg(
+        F.min("snapshot_date").alias("run_start"),
+        F.max("snapshot_date").alias("run_end"),
+        F.min_by("price", "snapshot_date").alias("start_price"),
+        F.max_by("price", "snapshot_date").alias("end_price"),
+        F.min_by("category", "snapshot_date").alias("start_category"),
+    )
+    wr = Window.partitionBy("item_id").orderBy("run_start")
+    pairs = (
+        runs.withColumn("back_date", F.lead("run_start").over(wr))
+        .withColumn("price_after", F.lead("start_price").over(wr))
+        .withColumn("category", F.lead("start_category").over(wr))
+        .where(F.col("back_date").isNotNull())
+    )
+    change = (F.col("price_after") - F.col("end_price")).cast(MONEY)
+    return pairs.select(
+        "item_id",
+        "category",
+        F.col("run_end").alias("gone_after"),
+        "back_date",
+        (F.datediff("back_date", "run_end") - 1).cast("int").alias("gap_days"),
+        F.col("end_price").alias("price_before"),
+        "price_after",
+        change.alias("change"),
+        pct_change(F.col("price_after"), F.col("end_price")).alias("pct_change"),
+    )

@@ -220,3 +220,7 @@ def price_stickiness(spark, base_dir):
 
 def category_share_trend(spark, base_dir):
     return measures.category_share_trend(_history(spark, base_dir))
+
+
+def relist_price_changes(spark, base_dir):
+    return history.relist_price_changes(_history(spark, base_dir))

@@ -293,3 +293,33 @@ def test_feed_health_matches_python(spark, data_root, folder):
                   min(offered, 2000) if conf else 0, conf))
     got = {tuple(r) for r in raw_jobs.feed_health_report(spark, base).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_relist_price_changes_match_python(spark, data_root, folder):
+    import datetime
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from pricelens.plans import history_jobs
+
+    by_item = defaultdict(dict)
+    for r in sorted(_rows(f"{data_root}/{folder}/listing_history.parquet"), key=lambda r: r["id"]):
+        by_item[r["item_id"]].setdefault(r["snapshot_date"], r)
+    want = set()
+    for item, days in by_item.items():
+        dates = sorted(days)
+        runs, start = [], dates[0]
+        for a, b in zip(dates, dates[1:]):
+            if (b - a).days > 1:
+                runs.append((start, a))
+                start = b
+        runs.append((start, dates[-1]))
+        for (s1, e1), (s2, e2) in zip(runs, runs[1:]):
+            before, after = days[e1]["price"], days[s2]["price"]
+            change = None if before is None or after is None else after - before
+            pct = None
+            if change is not None and before != 0:
+                pct = (change * 100 / before).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+            want.add((item, days[s2]["category"], e1, s2, (s2 - e1).days - 1, before, after, change, pct))
+    got = {tuple(r) for r in history_jobs.relist_price_changes(spark, f"{data_root}/{folder}").collect()}
+    assert got == want
