@@ -595,3 +595,36 @@ FROM listing_history GROUP BY snapshot_date, category
 """
 
 ALL["category_share_trend"] = CATEGORY_SHARE_TREND_SQL
+
+PRICE_ENDING_MIX_SQL = """
+WITH p AS (
+  SELECT category,
+         CASE CAST(abs(price) * 100 AS BIGINT) % 100 WHEN 99 THEN '.99' WHEN 95 THEN '.95' WHEN 0 THEN '.00'
+              ELSE 'other' END AS ending
+  FROM listing_history WHERE price IS NOT NULL)
+SELECT category, ending, count(*) AS listings, count(*) / sum(count(*)) OVER (PARTITION BY category)::DOUBLE AS share
+FROM p GROUP BY category, ending
+"""
+
+# Means and their gap in integer cents: a / b rounded half away from zero is
+# sign(a) * sign(b) * ((2 * |a| + |b|) // (2 * |b|)).
+_ROUND_DIV = "(sign({a}) * sign({b}) * ((2 * abs({a}) + abs({b})) // (2 * abs({b}))))"
+
+SELLER_COUNTRY_PRICE_GAP_SQL = f"""
+WITH g AS (
+  SELECT category, snapshot_date, seller_location, count(*) AS listings,
+         sum(CAST(price * 100 AS BIGINT))::HUGEINT AS s, count(price)::HUGEINT AS n
+  FROM listing_history GROUP BY category, snapshot_date, seller_location),
+c AS (SELECT *, sum(s) OVER w AS cs, sum(n) OVER w AS cn FROM g
+      WINDOW w AS (PARTITION BY category, snapshot_date))
+SELECT category, snapshot_date, seller_location, listings,
+       CASE WHEN n > 0 THEN ({_ROUND_DIV.format(a='s', b='n')})::DECIMAL(18,0) * 0.01 END::DECIMAL(18,2) AS avg_price,
+       CASE WHEN cn > 0 THEN ({_ROUND_DIV.format(a='cs', b='cn')})::DECIMAL(18,0) * 0.01 END::DECIMAL(18,2)
+         AS category_avg_price,
+       CASE WHEN n > 0 AND cn > 0 THEN ({_ROUND_DIV.format(a='(s * cn - cs * n)', b='(n * cn)')})::DECIMAL(18,0) * 0.01
+       END::DECIMAL(18,2) AS price_gap
+FROM c
+"""
+
+ALL["price_ending_mix"] = PRICE_ENDING_MIX_SQL
+ALL["seller_country_price_gap"] = SELLER_COUNTRY_PRICE_GAP_SQL
