@@ -628,3 +628,28 @@ FROM c
 
 ALL["price_ending_mix"] = PRICE_ENDING_MIX_SQL
 ALL["seller_country_price_gap"] = SELLER_COUNTRY_PRICE_GAP_SQL
+
+RELIST_PRICE_CHANGES_SQL = """
+WITH d AS (
+  SELECT item_id, snapshot_date, arg_min_null(price, id) AS price, arg_min_null(category, id) AS category
+  FROM listing_history GROUP BY item_id, snapshot_date),
+i AS (SELECT *, snapshot_date - CAST(row_number() OVER (PARTITION BY item_id ORDER BY snapshot_date) AS INTEGER) AS island
+      FROM d),
+r AS (SELECT item_id, min(snapshot_date) AS run_start, max(snapshot_date) AS run_end,
+             arg_min_null(price, snapshot_date) AS start_price, arg_max_null(price, snapshot_date) AS end_price,
+             arg_min_null(category, snapshot_date) AS start_category
+      FROM i GROUP BY item_id, island),
+p AS (SELECT *, lead(run_start) OVER w AS back_date, lead(start_price) OVER w AS price_after,
+             lead(start_category) OVER w AS next_category
+      FROM r WINDOW w AS (PARTITION BY item_id ORDER BY run_start))
+SELECT item_id, next_category AS category, run_end AS gone_after, back_date,
+       CAST(back_date - run_end - 1 AS INTEGER) AS gap_days, end_price AS price_before, price_after,
+       CAST(price_after - end_price AS DECIMAL(18,2)) AS change,
+       CASE WHEN end_price = 0 THEN NULL ELSE
+         (sign(CAST((price_after - end_price) * 100 AS BIGINT)) * sign(CAST(end_price * 100 AS BIGINT))
+          * ((20000 * abs(CAST((price_after - end_price) * 100 AS BIGINT)) + abs(CAST(end_price * 100 AS BIGINT)))
+             // (2 * abs(CAST(end_price * 100 AS BIGINT)))))::DECIMAL(18,0) * 0.01 END::DECIMAL(18,2) AS pct_change
+FROM p WHERE back_date IS NOT NULL
+"""
+
+ALL["relist_price_changes"] = RELIST_PRICE_CHANGES_SQL
