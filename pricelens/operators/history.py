@@ -13,8 +13,18 @@ from pricelens.functions.money import pct_change, share
 from pricelens.schemas import MONEY
 
 
+# Orders of an item's rows: by day, a repeated key's rows by id, so results
+# stay deterministic even on a table that breaks its unique key.
+def _first():
+    return F.struct(F.col("snapshot_date"), F.col("id"))
+
+
+def _last():
+    return F.struct(F.col("snapshot_date"), -F.col("id"))
+
+
 def _changes(df: DataFrame) -> DataFrame:
-    w = Window.partitionBy("item_id").orderBy("snapshot_date")
+    w = Window.partitionBy("item_id").orderBy("snapshot_date", "id")
     return df.withColumn("previous_date", F.lag("snapshot_date").over(w)).withColumn(
         "previous_price", F.lag("price").over(w)
     )
@@ -31,12 +41,12 @@ def item_price_history(df: DataFrame) -> DataFrame:
         F.min("snapshot_date").alias("first_seen"),
         F.max("snapshot_date").alias("last_seen"),
         F.count("*").alias("days_seen"),
-        F.min_by("price", "snapshot_date").alias("first_price"),
-        F.max_by("price", "snapshot_date").alias("last_price"),
+        F.min_by("price", _first()).alias("first_price"),
+        F.max_by("price", _last()).alias("last_price"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
         F.count_if("changed").alias("price_changes"),
-        F.max_by("category", "snapshot_date").alias("last_category"),
+        F.max_by("category", _last()).alias("last_category"),
     )
 
 
@@ -155,7 +165,7 @@ def top_price_movers(df: DataFrame, n: int = 5) -> DataFrame:
     before = (
         priced.where(F.col("snapshot_date") < latest)
         .groupBy("item_id")
-        .agg(F.max_by(F.struct("snapshot_date", "price"), "snapshot_date").alias("prev"))
+        .agg(F.max_by(F.struct("snapshot_date", "price"), _last()).alias("prev"))
     )
     moves = on_d.join(before, "item_id").select(
         "category",
@@ -197,7 +207,7 @@ def price_stickiness(df: DataFrame) -> DataFrame:
         "observed", F.col("price").isNotNull() & F.col("previous_price").isNotNull()
     ).withColumn("changed", _is_change())
     items = flagged.groupBy("item_id").agg(
-        F.max_by("category", "snapshot_date").alias("category"),
+        F.max_by("category", _last()).alias("category"),
         F.count("*").alias("days"),
         F.count_if("observed").alias("observations"),
         F.count_if("changed").alias("changes"),
