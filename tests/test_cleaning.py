@@ -191,3 +191,13 @@ def test_result_does_not_depend_on_partitioning(spark, parts):
     raw = _raw(spark, GOLDEN).repartition(parts)
     ids = sorted(r["id"] for r in cleaning.clean_listings(raw).collect())
     assert ids == [1, 2, 3, 8, 9, 11, 12]
+
+
+def test_check_constraints_reports_null_and_repeated_keys(spark):
+    from pricelens.operators.quality import check_constraints
+
+    d = datetime.date(2026, 10, 1)
+    rows = [(1, "A", d), (2, "A", d), (3, None, d), (4, "B", None), (5, "B", d), (6, "a", d)]
+    df = spark.createDataFrame(rows, "id bigint, item_id string, snapshot_date date")
+    got = sorted((r.id, r.problem) for r in check_constraints(df).collect())
+    assert got == [(1, "duplicate_key"), (2, "duplicate_key"), (3, "null_key"), (4, "null_key")]
