@@ -1,9 +1,11 @@
-"""Reference SQL (DuckDB) stating what the clean-table queries return.
+"""Reference SQL (DuckDB) stating what the queries return, over the clean and the raw tables.
 
 Each constant is an independent statement of one query over the tables
 registered as views under their own names; the tests run it in DuckDB and
 compare it with the Spark operator. Means are computed in integer cents so the
-rounding is exact. Names match the operator functions they describe.
+rounding is exact, and the raw-side statements re-implement the cleaning rules
+with DuckDB's strict JSON functions. Names match the operator functions they
+describe; ``ALL`` maps query names to statements.
 """
 
 from pricelens.functions.money import mean_2dp_sql as _m
