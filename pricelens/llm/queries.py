@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import decontamination, main_text, near_duplicates, packing, secrets, sharding, spans
+from pricelens.llm import decontamination, language_model, main_text, near_duplicates, packing, quality, secrets, sharding, spans
 from pricelens.sources.tables import read_table, spread
 
 
@@ -44,3 +44,14 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of each web page."""
     pages = spread(read_table(spark, base_dir, "pages")).select("page_id", "url", "html")
     return main_text.with_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each document is of good quality, and whether it is kept."""
+    return quality.quality_scores(read_documents(spark, base_dir))
+
+
+def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How probable each document is under a model of four fifths of them; the rest is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return language_model.score_texts(read_documents(spark, base_dir), ~held_out)
