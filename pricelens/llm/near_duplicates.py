@@ -228,3 +228,18 @@ def near_duplicates(documents: DataFrame, size: int = 5) -> DataFrame:
         component.alias("component_id"),
         F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"),
     )
+
+
+def drop_near_duplicates(documents: DataFrame, size: int = 5) -> DataFrame:
+    """One row of each near-duplicate group, with all columns; rows without a doc_id or without words stay.
+
+    Of rows that repeat a doc_id, one stays.
+    """
+    groups = near_duplicates(documents, size)
+    dropped = groups.where("not kept").select("doc_id").distinct()
+    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    kept = documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    if repeated.isEmpty():
+        return kept
+    single = kept.join(repeated, "doc_id", "left_anti").select(documents.columns)
+    return single.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(documents.columns))

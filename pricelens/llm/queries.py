@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import decontamination, language_model, main_text, near_duplicates, packing, quality, secrets, sharding, spans
+from pricelens.llm import decontamination, language_model, main_text, near_duplicates, packing, personal_data, quality, secrets, sharding, spans
 from pricelens.sources.tables import read_table, spread
 
 
@@ -55,3 +55,9 @@ def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
     """How probable each document is under a model of four fifths of them; the rest is held out."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     return language_model.score_texts(read_documents(spark, base_dir), ~held_out)
+
+
+def personal_data_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, counts of personal data by kind and where all of it lies."""
+    found = personal_data.personal_data_spans(read_documents(spark, base_dir).select("doc_id", "text"))
+    return found.select("doc_id", *spans.digest(found["spans"], personal_data.KINDS))
