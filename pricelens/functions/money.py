@@ -42,11 +42,11 @@ def share(part: Column, whole: Column) -> Column:
 
 
 def pct_change(current: Column, previous: Column) -> Column:
-    """``(current - previous) / previous * 100`` to 2 places; null when previous is 0 or null."""
+    """``(current - previous) / previous * 100`` to 2 places; null when previous is 0 or null, or when it doesn't fit."""
     # A narrow numerator type keeps 18 decimal places in the quotient, so the
     # final rounding to 2 places sees the exact value.
-    numerator = ((current - previous) * F.lit(100)).cast("decimal(20,2)")
-    return round_2dp(F.try_divide(numerator, previous))
+    numerator = ((current - previous) * F.lit(100)).try_cast("decimal(20,2)")
+    return F.round(F.try_divide(numerator, previous), 2).try_cast(MONEY)
 
 
 def mean_2dp_sql(col: str) -> str:

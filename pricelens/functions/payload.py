@@ -25,18 +25,22 @@ def payload_fields(payload: Column) -> Column:
     return F.from_json(payload, PAYLOAD_SCHEMA)
 
 
-def ends_object(payload: Column) -> Column:
-    """True when the text's last non-blank character closes an object."""
-    return F.btrim(payload, F.lit(" \t\r\n")).endswith("}")
+def is_json_object(payload: Column) -> Column:
+    """True when the whole text is one valid JSON object.
 
+    The parser stops at an object's closing brace and would accept text after
+    it. So the text is read as the first of two elements of a list: anything
+    beyond one object breaks the list or adds to it.
+    """
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), payload, F.lit(',"end"]')), "array<string>", options)
+    whole = (F.size(listed) == 2) & F.get(listed, 0).startswith("{") & (F.get(listed, 1) == "end")
+    return F.coalesce(whole, F.lit(False))
 
-def object_fields(payload: Column) -> Column:
-    """The payload's field map when the whole text is one JSON object, else null.
 
-    The parser stops at the object's closing brace, so the text must also end
-    there: an object followed by other text is not one object.
-    """
-    return F.when(ends_object(payload), payload_fields(payload))
+def object_fields(payload: Column) -> Column:
+    """The payload's field map when the whole text is one JSON object, else null."""
+    return F.when(is_json_object(payload), payload_fields(payload))
 
 
 def field_value(fields: Column, name: str) -> Column:
@@ -49,11 +53,6 @@ def record_from_fields(fields: Column) -> Column:
     return F.struct(*[field_value(fields, n).alias(n) for n in STAGED_FIELDS])
 
 
-def is_json_object(payload: Column) -> Column:
-    """True when the text is one valid JSON object."""
-    return F.coalesce(object_fields(payload).isNotNull(), F.lit(False))
-
-
 def json_value(text: Column) -> Column:
     """A JSON text parsed as a ``VARIANT``, or null when it is not valid JSON.
 

@@ -173,11 +173,13 @@ def shipping_price_correlation(df: DataFrame) -> DataFrame:
     y = F.when(both, F.col("price").cast("double"))
     per = df.groupBy("category").agg(
         F.count_if(both).alias("rows"),
+        (F.min(x) < F.max(x)).alias("x_varies"),
+        (F.min(y) < F.max(y)).alias("y_varies"),
         F.var_pop(x).alias("vx"),
         F.var_pop(y).alias("vy"),
         F.covar_pop(x, y).alias("cxy"),
     )
-    ok = (F.col("rows") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
+    ok = (F.col("rows") >= 2) & F.col("x_varies") & F.col("y_varies")
     r = F.try_divide(F.col("cxy"), F.sqrt(F.col("vx") * F.col("vy")))
     return per.select("category", "rows", F.when(ok, r).alias("correlation"))
 

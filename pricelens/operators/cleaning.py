@@ -69,7 +69,7 @@ def validate(raw: DataFrame) -> DataFrame:
 
 
 def derive_columns(decoded: DataFrame) -> DataFrame:
-    """Typed clean columns from a decoded row; ``id`` is the raw row's id."""
+    """Typed clean columns from a decoded row; ``id`` is the raw row's id. A total too large for its type is null."""
     rec = F.col("rec")
     price = parse_money(rec["price"])
     shipping = F.coalesce(parse_money(rec["shipping_cost"]), F.lit(0).cast(MONEY))
@@ -80,7 +80,7 @@ def derive_columns(decoded: DataFrame) -> DataFrame:
         rec["category"].alias("category"),
         price.alias("price"),
         shipping.alias("shipping_cost"),
-        (price + shipping).cast(MONEY).alias("total_price"),
+        (price + shipping).try_cast(MONEY).alias("total_price"),
         normalize_condition(rec["condition"]).alias("condition"),
         rec["seller_location"].alias("seller_location"),
         leading_date(rec["item_creation_date"]).alias("item_creation_date"),

@@ -16,11 +16,9 @@ latest day's own prices are never read. Suggestions are never negative.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MEDIAN_ACCURACY = 10000
-
 
 def _median(col: str):
-    return F.percentile_approx(F.col(col).cast("double"), 0.5, MEDIAN_ACCURACY)
+    return F.percentile(F.col(col).cast("double"), 0.5)
 
 
 def price_suggestion_model(df: DataFrame) -> DataFrame:
