@@ -34,7 +34,7 @@ UNIT = 32
 #: The most pieces in a combination that the least-squares problem considers.
 DEPTH = 4
 #: Words whose ids a worker keeps at hand.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 1_200_000
 #: The most pieces of one length class that one task numbers.
 NUMBERED_AT_ONCE = 50_000
 
