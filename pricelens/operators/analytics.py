@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.labels import shipping_type, ships_free
 from pricelens.functions.money import exact_mean, mean_2dp, pct_change, share
-from pricelens.operators.ranking import row_ranks, tile_of_rank
+from pricelens.operators.ranking import row_tiles, tile_spans
 from pricelens.schemas import MONEY
 
 
@@ -28,23 +28,17 @@ def rank_categories(df: DataFrame) -> DataFrame:
 
 def price_quartiles(df: DataFrame, tiles: int = 4) -> DataFrame:
     """Equal-count price tiles per category; ordered by price (nulls last), item_id, snapshot_date."""
-    ranked = row_ranks(df, ["category"], [("price", True), ("item_id", True), ("snapshot_date", True)])
-    return ranked.select(
-        "item_id",
-        "snapshot_date",
-        "listing_title",
-        "category",
-        "price",
-        tile_of_rank(F.col("row_rank"), F.col("group_rows"), tiles).alias("price_quartile"),
-    )
+    columns = ["item_id", "snapshot_date", "listing_title", "category", "price"]
+    return row_tiles(df.select(*columns), ["category"], tiles).withColumnRenamed("tile", "price_quartile")
 
 
 def quartile_price_ranges(df: DataFrame, tiles: int = 4) -> DataFrame:
-    """Rows and price range of each tile of ``price_quartiles``."""
-    return (
-        price_quartiles(df, tiles)
-        .groupBy("category", "price_quartile")
-        .agg(F.count("*").alias("listings"), F.min("price").alias("min_price"), F.max("price").alias("max_price"))
+    """Rows and price range of each tile of ``price_quartiles``, from the counts per price alone."""
+    spans = tile_spans(df, ["category"], tiles)
+    taken = spans.withColumn("price_quartile", F.explode(F.sequence("first_tile", "last_tile")))
+    size = F.floor(F.col("n") / tiles) + F.when(F.col("price_quartile") <= F.col("n") % tiles, 1).otherwise(0)
+    return taken.groupBy("category", "price_quartile").agg(
+        F.max(size).alias("listings"), F.min("price").alias("min_price"), F.max("price").alias("max_price")
     )
 
 

@@ -1,15 +1,15 @@
 """Price distributions: exact ranks and quantiles, outliers, and sketches for large histories.
 
-Exact figures go through ``ranking.price_levels``: rows are counted per
-distinct price first, so the sorted work per group is bounded by its distinct
-prices. The approximate figures use Spark's mergeable sketches
+Exact ranks go through ``ranking.price_levels`` and exact quantiles through
+``percentile``: both count rows per distinct price first, so the sorted work
+per group is bounded by its distinct prices. The approximate figures use Spark's mergeable sketches
 (``percentile_approx`` and HLL sketches), which combine partially on the map side.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.operators.ranking import group_key, interpolated_quantiles, price_levels
+from pricelens.operators.ranking import group_key, price_levels
 from pricelens.schemas import MONEY
 
 BAND_PROBS = [0.25, 0.5, 0.75]
@@ -20,6 +20,16 @@ SKETCH_ACCURACY = 10000
 DISTINCT_LG_K = 14
 
 
+def exact_quantiles(probs):
+    """Linear-interpolation quantiles of the non-null prices, as an array.
+
+    Prices are whole cents, so quartiles have at most four places; rounding to
+    them takes the floating-point error away.
+    """
+    values = F.percentile(F.col("price").cast("double"), [float(p) for p in probs])
+    return F.transform(values, lambda v: F.round(v, 4))
+
+
 def price_percentile_rank(df: DataFrame) -> DataFrame:
     """Per row, the share of its category-day's other prices that are strictly lower."""
     groups = ["category", "snapshot_date"]
@@ -36,26 +46,25 @@ def competitive_price_bands(df: DataFrame) -> DataFrame:
     """Lower quartile, median and upper quartile of each category's prices on the latest day."""
     latest = df.select(F.max("snapshot_date")).scalar()
     day = df.where(F.col("snapshot_date") == latest)
-    q = interpolated_quantiles(day, ["category"], BAND_PROBS)
-    counts = day.groupBy("category").agg(F.count("*").alias("listings"), F.first("snapshot_date").alias("as_of_date"))
-    out = q.join(counts, on=[q["category"].eqNullSafe(counts["category"])], how="inner")
-    return out.select(
-        q["category"],
+    bands = day.groupBy("category").agg(
+        F.first("snapshot_date").alias("as_of_date"), F.count("*").alias("listings"), exact_quantiles(BAND_PROBS).alias("q")
+    )
+    return bands.where(F.col("q").isNotNull()).select(
+        "category",
         "as_of_date",
         "listings",
-        F.col("q0").alias("p25"),
-        F.col("q1").alias("median"),
-        F.col("q2").alias("p75"),
+        F.col("q")[0].alias("p25"),
+        F.col("q")[1].alias("median"),
+        F.col("q")[2].alias("p75"),
     )
 
 
 def price_outliers(df: DataFrame, k: float = 3.0) -> DataFrame:
     """Rows priced more than ``k`` interquartile ranges outside their category-day's quartiles."""
     groups = ["category", "snapshot_date"]
-    q = interpolated_quantiles(df, groups, [0.25, 0.75]).select(
-        group_key(groups).alias("_gk"), F.col("q0").alias("q1"), F.col("q1").alias("q3")
-    )
     rows = df.where(F.col("price").isNotNull()).withColumn("_gk", group_key(groups))
+    q = rows.groupBy("_gk").agg(exact_quantiles([0.25, 0.75]).alias("q"))
+    q = q.select("_gk", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
     joined = rows.join(q, on="_gk", how="inner")
     iqr = F.col("q3") - F.col("q1")
     p = F.col("price").cast("double")

@@ -127,15 +127,17 @@ def chained_price_index(df: DataFrame, base: float = 100.0) -> DataFrame:
         .groupBy("category", "item_id", "snapshot_date")
         .agg(F.min("price").cast("double").alias("p"))
     )
-    cur = priced.join(dates, on=[priced["category"].eqNullSafe(dates["category"]), priced["snapshot_date"] == dates["snapshot_date"]]).select(
-        priced["category"], priced["item_id"], priced["snapshot_date"], dates["prev_date"], priced["p"]
+    # A null category is one group too; its struct equals itself in the join.
+    days = dates.where(F.col("prev_date").isNotNull()).select(
+        F.struct("category", "snapshot_date").alias("_day"), "prev_date"
     )
-    prev = priced.select(
-        F.col("category").alias("pc"), F.col("item_id").alias("pi"), F.col("snapshot_date").alias("pd"), F.col("p").alias("pp")
-    )
-    matched = cur.join(
-        prev,
-        on=[cur["category"].eqNullSafe(prev["pc"]), cur["item_id"] == prev["pi"], cur["prev_date"] == prev["pd"]],
+    seen = Window.partitionBy("category", "item_id").orderBy("snapshot_date")
+    matched = (
+        priced.withColumn("last_date", F.lag("snapshot_date").over(seen))
+        .withColumn("pp", F.lag("p").over(seen))
+        .withColumn("_day", F.struct("category", "snapshot_date"))
+        .join(days, "_day")
+        .where(F.col("last_date") == F.col("prev_date"))
     )
     rel = matched.groupBy("category", "snapshot_date").agg(
         F.count("*").alias("matched_items"), F.avg(F.log(F.col("p") / F.col("pp"))).alias("log_rel")

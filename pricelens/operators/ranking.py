@@ -1,19 +1,11 @@
 """Exact ranks of prices within large groups, without sorting a whole group in one task.
 
 A window ``partitionBy(category).orderBy(price)`` puts every row of a category
-into one task. When one category holds a third of a 100 TB history, that task
-never ends. The helpers here rank through small aggregated tables instead:
-
-1. rows are counted per ``(group, price)`` with a map-side partial aggregate;
-   the result is bounded by the number of distinct prices, not by rows;
-2. a running total over that small table gives, for each price, the number of
-   rows strictly below it;
-3. the result is joined back to the rows on ``(group, price)``.
-
-Ties inside one price are broken by further keys the same way, one level at a
-time, so no level sorts more than the distinct values of its key within one
-parent value. Row ranks first check the largest group's size: groups that one
-task can sort take a single window, larger ones the levels.
+into one task. When one category holds a third of the history, that task never
+ends. The helpers here count rows per ``(group, price)`` first, combined on the
+map side, and take running totals over that small table. A price whose rows all
+fall into one tile needs no order among its rows. Only the few prices that lie
+across a tile boundary do, and their rows are ordered in ranges of item ids.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,44 +31,6 @@ def price_levels(df: DataFrame, group_cols, price_col: str = "price") -> DataFra
     ).withColumn("n", F.sum("n_at").over(Window.partitionBy("_gk")))
 
 
-def interpolated_quantiles(df: DataFrame, group_cols, probs, price_col: str = "price") -> DataFrame:
-    """Exact linear-interpolation quantiles of each group's non-null prices.
-
-    With the prices sorted as ``x0 <= ... <= x(n-1)`` and ``p * (n - 1) = i + f``
-    (``i`` whole, ``0 <= f < 1``), the quantile is ``x(i) + f * (x(i+1) - x(i))``.
-    Returns one row per group with a double column ``q0, q1, ...`` per
-    probability and ``n``, the group's count of non-null prices.
-    """
-    levels = price_levels(df, group_cols, price_col)
-    groups = levels.select("_gk", *group_cols, "n").distinct()
-    probs_col = F.array(*[F.struct(F.lit(i).alias("k"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)])
-    wanted = groups.select("_gk", *group_cols, "n", F.explode(probs_col).alias("q")).select(
-        "_gk", *group_cols, "n", "q.k", "q.p"
-    )
-    pos = F.col("p") * (F.col("n") - 1)
-    wanted = (
-        wanted.withColumn("i", F.floor(pos).cast("long"))
-        .withColumn("f", pos - F.floor(pos))
-        .withColumn("i1", F.least(F.col("i") + 1, F.col("n") - 1))
-    )
-    lv = levels.select(
-        F.col("_gk").alias("_lk"), F.col(price_col).cast("double").alias("_x"), F.col("below"), F.col("n_at")
-    )
-
-    def value_at(rank_col: str, alias: str) -> DataFrame:
-        cond = (
-            (F.col("_gk") == F.col("_lk"))
-            & (F.col(rank_col) >= F.col("below"))
-            & (F.col(rank_col) < F.col("below") + F.col("n_at"))
-        )
-        return wanted.select("_gk", "k", rank_col).join(lv, cond, "inner").select("_gk", "k", F.col("_x").alias(alias))
-
-    joined = wanted.join(value_at("i", "x_lo"), ["_gk", "k"]).join(value_at("i1", "x_hi"), ["_gk", "k"])
-    value = F.when(F.col("f") == 0, F.col("x_lo")).otherwise(F.col("x_lo") + F.col("f") * (F.col("x_hi") - F.col("x_lo")))
-    aggs = [F.max(F.when(F.col("k") == i, value)).alias(f"q{i}") for i in range(len(probs))]
-    return joined.groupBy("_gk", *group_cols, "n").agg(*aggs).drop("_gk")
-
-
 def tile_of_rank(rank: Column, n: Column, tiles: int) -> Column:
     """Equal-count tile (1-based) of a 1-based rank among ``n`` rows, earlier tiles larger.
 
@@ -91,58 +45,62 @@ def tile_of_rank(rank: Column, n: Column, tiles: int) -> Column:
     ).cast("int")
 
 
-# Largest group that one task may sort: above it, ranks come from aggregated levels.
-WINDOW_GROUP_LIMIT = 1_000_000
+def tile_spans(df: DataFrame, group_cols, tiles: int, price_col: str = "price") -> DataFrame:
+    """Per group and distinct price, null last: the first and the last tile that its rows take.
 
+    Also ``below``, the rows ahead of that price, and ``n``, the rows of the group.
+    """
+    counts = df.groupBy(*group_cols, price_col).agg(F.count("*").alias("n_at"))
+    w = Window.partitionBy(*group_cols).orderBy(F.col(price_col).asc_nulls_last())
+    before = F.sum("n_at").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    placed = counts.withColumn("below", F.coalesce(before, F.lit(0))).withColumn(
+        "n", F.sum("n_at").over(Window.partitionBy(*group_cols))
+    )
+    return placed.withColumn("first_tile", tile_of_rank(F.col("below") + 1, F.col("n"), tiles)).withColumn(
+        "last_tile", tile_of_rank(F.col("below") + F.col("n_at"), F.col("n"), tiles)
+    )
 
-def largest_group(df: DataFrame, group_cols) -> int:
-    """Rows in the largest group: one aggregate, gathered as a single number."""
-    sizes = df.groupBy(*group_cols).agg(F.count("*").alias("n")) if group_cols else df.select(F.count("*").alias("n"))
-    return sizes.agg(F.max("n")).first()[0] or 0
 
+# Item id ranges that share the work of ordering the rows at one price.
+ID_RANGES = 256
 
-def row_ranks(df: DataFrame, group_cols, order_cols, window_limit: int = WINDOW_GROUP_LIMIT) -> DataFrame:
-    """Adds ``row_rank`` (1-based position by ``order_cols``) and ``group_rows`` within each group.
 
-    ``order_cols`` is a list of ``(column_name, nulls_last)`` pairs, ascending,
-    and must make the order total within a group. When the largest group holds
-    at most ``window_limit`` rows, one window ranks the rows, each group sorted
-    by one task. Beyond that, level ``j`` counts rows per
-    ``(group, key_1 .. key_j)``, takes a running total of those counts within
-    ``(group, key_1 .. key_j-1)`` over that aggregated table, and joins the
-    offset back to the rows, so no task sorts more than one level's distinct
-    values under one parent.
+def row_tiles(df: DataFrame, group_cols, tiles: int, price_col: str = "price", order_cols=("item_id", "snapshot_date")):
+    """Adds ``tile``: equal-count tiles per group by price (null last), then ``order_cols`` ascending.
+
+    Rows at a price across a tile boundary are split at up to ``ID_RANGES``
+    values of the first order column. Each cut is the value with the lowest
+    hash in its hash bucket, so a rerun finds the same cuts.
     """
-    if largest_group(df, group_cols) <= window_limit:
-        order = [F.col(c).asc_nulls_last() if last else F.col(c).asc_nulls_first() for c, last in order_cols]
-        w = Window.partitionBy(*group_cols).orderBy(*order)
-        return df.withColumn("row_rank", F.row_number().over(w).cast("long")).withColumn(
-            "group_rows", F.count("*").over(Window.partitionBy(*group_cols))
-        )
-    return leveled_row_ranks(df, group_cols, order_cols)
-
-
-def leveled_row_ranks(df: DataFrame, group_cols, order_cols) -> DataFrame:
-    """``row_ranks`` through aggregated levels only, for groups too large for one task."""
-    keyed = df.withColumn("_gk", group_key(group_cols)).withColumn("_offset", F.lit(0).cast("long"))
-    parent = ["_gk"]
-    for c, nulls_last in order_cols:
-        flag = f"_nf_{c}"
-        keyed = keyed.withColumn(flag, F.col(c).isNull() if nulls_last else F.col(c).isNotNull())
-        level = parent + [flag, c]
-        counts = keyed.groupBy(*level).agg(F.count("*").alias("_cnt"))
-        w = Window.partitionBy(*parent).orderBy(F.col(flag), F.col(c).asc_nulls_first())
-        counts = counts.withColumn(
-            "_before", F.coalesce(F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        )
-        counts = counts.select(F.struct(*level).alias("_jk"), "_before")
-        keyed = (
-            keyed.withColumn("_jk", F.struct(*level))
-            .join(counts, on="_jk", how="inner")
-            .withColumn("_offset", F.col("_offset") + F.col("_before"))
-            .drop("_jk", "_before")
-        )
-        parent = level
-    sizes = keyed.groupBy("_gk").agg(F.count("*").alias("group_rows"))
-    out = keyed.join(sizes, on="_gk", how="inner").withColumn("row_rank", F.col("_offset") + 1)
-    return out.drop("_gk", "_offset", *[f"_nf_{c}" for c, _ in order_cols])
+    first = order_cols[0]
+    spans = tile_spans(df, group_cols, tiles, price_col).select(
+        F.struct(*group_cols, price_col).alias("_at"), "below", "n", "first_tile", "last_tile"
+    )
+    rows = df.withColumn("_at", F.struct(*group_cols, price_col))
+    whole = rows.join(spans.where("first_tile = last_tile"), "_at").select(*df.columns, F.col("first_tile").alias("tile"))
+
+    split = rows.join(spans.where("first_tile < last_tile"), "_at")
+    hashed = F.struct(F.xxhash64(first).alias("h"), F.col(first).alias("cut"))
+    cuts = (
+        split.where(F.col(first).isNotNull())
+        .groupBy("_at", F.pmod(F.hash(first), F.lit(ID_RANGES)).alias("bucket"))
+        .agg(F.min(hashed)["cut"].alias("cut"))
+        .groupBy("_at")
+        .agg(F.collect_list("cut").alias("cuts"))
+    )
+    id_range = F.when(F.col(first).isNull(), F.lit(ID_RANGES + 1)).otherwise(
+        F.size(F.filter("cuts", lambda cut: cut <= F.col(first)))
+    )
+    ranged = split.join(cuts, "_at", "left").withColumn("_range", id_range).drop("cuts")
+    ahead = Window.partitionBy("_at").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy("_at", "_range")
+        .agg(F.count("*").alias("n_range"))
+        .select("_at", "_range", F.coalesce(F.sum("n_range").over(ahead), F.lit(0)).alias("ahead"))
+    )
+    order = Window.partitionBy("_at", "_range").orderBy(*[F.col(c).asc_nulls_last() for c in order_cols])
+    rank = F.col("below") + F.col("ahead") + F.row_number().over(order)
+    ordered = ranged.join(offsets, ["_at", "_range"]).select(
+        *df.columns, tile_of_rank(rank, F.col("n"), tiles).alias("tile")
+    )
+    return whole.unionByName(ordered)

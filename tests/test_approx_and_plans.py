@@ -1,5 +1,6 @@
 """Sketch-based queries within their stated error bounds, and the shape of the physical plans."""
 
+import datetime
 from collections import defaultdict
 
 import pyarrow.parquet as pq
@@ -90,20 +91,25 @@ def test_plans_stay_in_the_jvm_and_prune(spark, data_root):
         assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
-def test_leveled_ranks_equal_window_ranks(spark):
+def test_tiles_when_one_price_holds_most_rows(spark):
     import random
 
-    from pricelens.operators.ranking import leveled_row_ranks, row_ranks
+    from pricelens.operators.analytics import price_quartiles
 
     rnd = random.Random(7)
     rows = [
-        (rnd.choice(["a", "b", None]), rnd.choice([None, 1.0, 2.0, 2.0, 3.5]), f"i{rnd.randint(0, 30)}", d)
-        for d in range(400)
+        (f"i{rnd.randint(0, 900)}", datetime.date(2026, 1, 1) + datetime.timedelta(days=d % 300), "t", cat, price)
+        for d, (cat, price) in enumerate(
+            (rnd.choice(["a", "a", "a", None]), rnd.choice([None, 1.0, 2.0, 2.0, 2.0, 2.0, 2.0, 3.5])) for _ in range(3000)
+        )
     ]
-    df = spark.createDataFrame(rows, "g string, price double, item_id string, day int")
-    order = [("price", True), ("item_id", True), ("day", True)]
-    small = {(r.g, r.day): (r.row_rank, r.group_rows) for r in row_ranks(df, ["g"], order, window_limit=10**6).collect()}
-    big = {(r.g, r.day): (r.row_rank, r.group_rows) for r in leveled_row_ranks(df, ["g"], order).collect()}
-    forced = {(r.g, r.day): (r.row_rank, r.group_rows) for r in row_ranks(df, ["g"], order, window_limit=1).collect()}
-    assert small == big == forced
-    assert len(small) == 400
+    rows = list({(r[0], r[1]): r for r in rows}.values()) + [("x", datetime.date(2026, 1, 1), "t", "tiny", 1.0)]
+    df = spark.createDataFrame(rows, "item_id string, snapshot_date date, listing_title string, category string, price double")
+    want = {}
+    for cat in {r[3] for r in rows}:
+        group = sorted((r for r in rows if r[3] == cat), key=lambda r: (r[4] is None, r[4] or 0, r[0], r[1]))
+        sizes = [len(group) // 4 + (k < len(group) % 4) for k in range(4)]
+        tiles = [k + 1 for k in range(4) for _ in range(sizes[k])]
+        want |= {(r[0], r[1]): t for r, t in zip(group, tiles)}
+    got = price_quartiles(df).collect()
+    assert len(got) == len(rows) and {(r.item_id, r.snapshot_date): r.price_quartile for r in got} == want
