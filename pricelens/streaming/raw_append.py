@@ -37,14 +37,11 @@ def _base_for_batch(spark: SparkSession, raw_table: str, log_table: str, batch_i
     mine = log.where(F.col("batch_id") == batch_id).collect()
     if mine:
         return mine[0]["loaded_at"], mine[0]["base_id"], True
-    top = log.agg(F.max("top_id")).first()[0]
-    if top is None:
-        top = (
-            read_if_exists(spark, raw_table, RAW_LISTINGS).agg(F.max("id")).first()[0]
-            if table_exists(spark, raw_table)
-            else None
-        )
-    return datetime.now().isoformat(sep=" ", timespec="microseconds"), int(top or 0), False
+    # Other jobs append raw rows too, and a logged batch may not have stored its rows yet.
+    logged = log.agg(F.max("top_id")).first()[0]
+    stored = read_if_exists(spark, raw_table, RAW_LISTINGS).agg(F.max("id")).first()[0]
+    top = max(logged or 0, stored or 0)
+    return datetime.now().isoformat(sep=" ", timespec="microseconds"), top, False
 
 
 def append_batch(
@@ -61,8 +58,9 @@ def append_batch(
         entry = spark.createDataFrame([(batch_id, loaded_at, base_id, int(top or base_id))], BATCH_LOG)
         entry.write.mode("append").parquet(log_table)
     else:
+        at = F.lit(loaded_at).cast("timestamp_ntz")
         stored = read_if_exists(spark, raw_table, RAW_LISTINGS).where(
-            F.col("scraped_at") == F.lit(loaded_at).cast("timestamp_ntz")
+            (F.col("load_date") == F.to_date(at)) & (F.col("scraped_at") == at)
         )
         rows = rows.join(stored.select("id"), "id", "left_anti")
     append_partitioned(rows, raw_table, "load_date")

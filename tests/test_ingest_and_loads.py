@@ -166,8 +166,9 @@ def test_transform_load_inserts_once_and_counts(spark, scratch):
     c = first.counts
     assert (c["read"], c["rejected"], c["offered"], c["inserted"]) == (5, 1, 3, 2)
     assert c["read"] == c["rejected"] + c["duplicates"] + c["offered"]
-    again = load.transform_load(spark, raw_path, clean_path, "2026-10-02", "2026-11-23 10:00:00")
-    assert again.rows.count() == 0 and again.counts["inserted"] == 0
+    for loaded_at in ["2026-11-23 09:00:00", "2026-11-23 10:00:00"]:
+        again = load.transform_load(spark, raw_path, clean_path, "2026-10-02", loaded_at)
+        assert again.rows.count() == 0 and again.counts["inserted"] == 0
     assert load.read_clean(spark, clean_path).count() == 3
     assert spark.read.parquet(os.path.join(scratch, "q")).count() == 1
 
@@ -201,7 +202,7 @@ def test_load_raw_appends_with_new_ids(spark, scratch):
     ).parquet(raw_path)
     lines = spark.createDataFrame([("r1", 1, '{"item_id": "X"}'), ("r1", 2, "")], STAGED_LINES)
     first = load.load_raw(spark, lines, raw_path, "2026-11-23 09:00:00")
-    again = load.load_raw(spark, lines, raw_path, "2026-11-24 09:00:00")
+    again = load.load_raw(spark, lines, raw_path, "2026-11-23 09:00:00")
     assert [r.id for r in first.rows.collect()] == [8]
     assert [r.id for r in again.rows.collect()] == [9]
     assert first.counts["not_loaded"] == 1

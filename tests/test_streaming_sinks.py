@@ -4,6 +4,7 @@ import datetime
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricelens.plans import load
@@ -20,17 +21,17 @@ def _raw(rid, item, day, price="10.00", load_day="2026-10-02"):
 
 
 def test_clean_batch_replayed_adds_nothing(spark, scratch):
-    clean = os.path.join(scratch, "clean")
+    clean, state, rejected = (os.path.join(scratch, n) for n in ("clean", "state", "rejected"))
     batch = spark.createDataFrame(
         [_raw(1, "A", "2026-10-01"), _raw(2, "A", "2026-10-01", "12.00"), _raw(3, "B", "2026-09-20"), _raw(4, "C", "2026-10-01", "bad")],
         RAW_LISTINGS,
     )
-    first = incremental.load_batch(batch, clean, os.path.join(scratch, "q"), "2026-11-01 00:00:00")
-    again = incremental.load_batch(batch, clean, os.path.join(scratch, "q"), "2026-11-01 00:05:00")
+    first = incremental.load_batch(batch, 0, clean, state, rejected)
+    again = incremental.load_batch(batch, 0, clean, state, rejected)
     assert (first["offered"], first["inserted"]) == (2, 2) and (again["offered"], again["inserted"]) == (2, 0)
     rows = load.read_clean(spark, clean).collect()
     assert sorted((r.id, r.item_id) for r in rows) == [(1, "A"), (3, "B")]
-    assert spark.read.parquet(os.path.join(scratch, "q")).count() == 1
+    assert spark.read.parquet(rejected).count() == 1
 
 
 def test_raw_append_batch_replayed_keeps_ids(spark, scratch):
@@ -61,17 +62,68 @@ def test_day_stats_batch_replayed_is_unchanged_and_late_lower_id_wins(spark, scr
     assert [(r.listings, str(r.avg_price), str(r.max_price)) for r in got] == [(2, "30.00", "50.00")]
 
 
+def _rows(spark, clean):
+    return sorted((r.item_id, r.id, str(r.price)) for r in load.read_clean(spark, clean).collect())
+
+
+def _stored_before(spark, clean):
+    """A clean table with one row that no stream added."""
+    held = spark.createDataFrame([_raw(1, "H", "2026-10-01", "1.00")], RAW_LISTINGS)
+    load.clean_and_insert(spark, held, clean, "2026-10-05 00:00:00")
+
+
 def test_lower_id_in_a_later_batch_replaces_the_stream_row_only(spark, scratch):
-    clean, ledger = os.path.join(scratch, "clean"), os.path.join(scratch, "keys")
-    history = spark.createDataFrame([_raw(1, "H", "2026-10-01", "1.00")], RAW_LISTINGS)
-    incremental.load_batch(history, clean, None, "2026-11-01 00:00:00")
+    clean, state = os.path.join(scratch, "clean"), os.path.join(scratch, "state")
+    _stored_before(spark, clean)
     b1 = spark.createDataFrame([_raw(20, "A", "2026-10-01", "20.00"), _raw(21, "B", "2026-10-01", "21.00")], RAW_LISTINGS)
-    incremental.load_batch(b1, clean, None, "2026-11-01 01:00:00", ledger)
-    # Rows landed out of load order: lower ids for A and for the pre-existing key H.
+    incremental.load_batch(b1, 0, clean, state)
+    # Rows landed out of load order: lower ids for A and for the key H that was there before.
     b2 = spark.createDataFrame([_raw(5, "A", "2026-10-01", "5.00"), _raw(0, "H", "2026-10-01", "0.50")], RAW_LISTINGS)
-    out = incremental.load_batch(b2, clean, None, "2026-11-01 02:00:00", ledger)
+    out = incremental.load_batch(b2, 1, clean, state)
     assert out["replaced"] == 1 and out["inserted"] == 0
-    rows = sorted((r.item_id, r.id, str(r.price)) for r in load.read_clean(spark, clean).collect())
-    assert rows == [("A", 5, "5.00"), ("B", 21, "21.00"), ("H", 1, "1.00")]
-    again = incremental.load_batch(b2, clean, None, "2026-11-01 03:00:00", ledger)
+    assert _rows(spark, clean) == [("A", 5, "5.00"), ("B", 21, "21.00"), ("H", 1, "1.00")]
+    again = incremental.load_batch(b2, 1, clean, state)
     assert again["replaced"] == 0 and again["inserted"] == 0
+    assert _rows(spark, clean) == [("A", 5, "5.00"), ("B", 21, "21.00"), ("H", 1, "1.00")]
+
+
+class _Stopped(Exception):
+    """Stands for a job that ends midway."""
+
+
+@pytest.mark.parametrize("step", ["quarantine_once", "replace_beaten_rows", "put_in_place", "insert_new_clean_rows"])
+@pytest.mark.parametrize("after", [False, True])
+def test_batch_stopped_at_any_step_and_run_again(spark, scratch, monkeypatch, step, after):
+    clean, state, rejected = (os.path.join(scratch, n) for n in ("clean", "state", "rejected"))
+    _stored_before(spark, clean)
+    batches = [
+        [_raw(20, "A", "2026-10-01", "20.00"), _raw(21, "B", "2026-10-01", "21.00")],
+        [_raw(10, "A", "2026-10-01", "10.00"), _raw(22, "C", "2026-10-01", "22.00"), _raw(23, "D", "2026-10-01", "bad")],
+        [_raw(5, "A", "2026-10-01", "5.00"), _raw(6, "C", "2026-10-01", "6.00")],
+    ]
+    frames = [spark.createDataFrame(rows, RAW_LISTINGS) for rows in batches]
+    incremental.load_batch(frames[0], 0, clean, state, rejected)
+    real = getattr(incremental, step)
+
+    def stop(*args):
+        if after:
+            real(*args)
+        raise _Stopped
+
+    with monkeypatch.context() as m:
+        m.setattr(incremental, step, stop)
+        with pytest.raises(_Stopped):
+            incremental.load_batch(frames[1], 1, clean, state, rejected)
+    incremental.load_batch(frames[1], 1, clean, state, rejected)
+    incremental.load_batch(frames[2], 2, clean, state, rejected)
+    assert _rows(spark, clean) == [("A", 5, "5.00"), ("B", 21, "21.00"), ("C", 6, "6.00"), ("H", 1, "1.00")]
+    assert spark.read.parquet(rejected).count() == 1
+
+
+def test_raw_ids_stay_distinct_when_another_load_comes_between_batches(spark, scratch):
+    raw, log = os.path.join(scratch, "raw"), os.path.join(scratch, "log")
+    lines = spark.createDataFrame([("r1", 1, '{"item_id": "X"}'), ("r1", 2, '{"item_id": "Y"}')], STAGED_LINES)
+    raw_append.append_batch(lines, 0, raw, log)
+    load.load_raw(spark, lines, raw, "2026-11-23 09:00:00")
+    raw_append.append_batch(lines, 1, raw, log)
+    assert sorted(r.id for r in load.read_raw(spark, raw).collect()) == [1, 2, 3, 4, 5, 6]
