@@ -68,12 +68,6 @@ def validate(raw: DataFrame) -> DataFrame:
     return decode_raw(raw).withColumn("reason", rejection_reason())
 
 
-def checked_rows(raw: DataFrame) -> DataFrame:
-    """``validate`` in the columns that loads go on with, narrow enough to cache: raw text of rejected rows only."""
-    rejected_text = F.when(F.col("reason").isNotNull(), F.col("raw_json")).alias("raw_json")
-    return validate(raw).select("id", "item_id", rejected_text, "scraped_at", "load_date", "reason", "rec")
-
-
 def derive_columns(decoded: DataFrame) -> DataFrame:
     """Typed clean columns from a decoded row; ``id`` is the raw row's id. A total too large for its type is null."""
     rec = F.col("rec")
