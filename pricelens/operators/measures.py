@@ -84,6 +84,9 @@ def _cond(left: DataFrame, right: DataFrame, by, date_col):
 
 def price_growth(df: DataFrame, by=()) -> DataFrame:
     """Growth of the mean price on the latest day against the calendar day before, as a fraction."""
+    if not by:
+        latest = df.agg(F.max("snapshot_date")).scalar()
+        df = df.where(F.col("snapshot_date") >= F.date_sub(latest, 1))
     return _growth(df, list(by))
 
 
@@ -128,8 +131,8 @@ def top_location_share(df: DataFrame) -> DataFrame:
 
 def _mix(df: DataFrame, label: str, within=()) -> DataFrame:
     counts = df.groupBy(*within, label).agg(F.count("*").alias("listings"))
-    w = Window.partitionBy(*within)
-    return counts.withColumn("share", share(F.col("listings"), F.sum("listings").over(w)))
+    total = F.sum("listings").over(Window.partitionBy(*within)) if within else df.agg(F.count("*")).scalar()
+    return counts.withColumn("share", share(F.col("listings"), total))
 
 
 def condition_mix(df: DataFrame) -> DataFrame:

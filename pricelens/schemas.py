@@ -116,6 +116,10 @@ CLEAN_COLUMNS = [f.name for f in CLEAN_FIELDS]
 HISTORY_COLUMNS = CLEAN_COLUMNS + ["scraped_at"]
 
 STAGED_OUTPUT_COLUMNS = ["run_id", "ordinal"] + STAGED_FIELDS
+STAGED_RECORDS = T.StructType(
+    [T.StructField("run_id", T.StringType()), T.StructField("ordinal", T.LongType())]
+    + [T.StructField(name, T.StringType()) for name in STAGED_FIELDS]
+)
 
 # Key of the clean table.
 LISTING_KEY = ["item_id", "snapshot_date"]

@@ -2,10 +2,12 @@
 
 Pages of one feed can arrive in different batches and out of offset order,
 and a run's ordinals depend on all of its feeds. Each micro-batch therefore
-adds its pages to a page ledger (partitioned by run) and re-extracts every run
-it touched from the ledger, rewriting those runs' staged records and JSON
-Lines files. Re-extraction is a pure function of the ledger, so a replayed
-batch gives the same files.
+stores its pages and extracts every run it touched again from all stored pages.
+
+Pages and records lie in one folder per batch, its version, and a run's latest
+version counts. A batch writes only its own version, so a stop midway loses
+nothing stored earlier, and the batch run again replaces what it had written.
+The staged JSON Lines files hold the latest version alone.
 
 A feed's pages are released in offset order only while no earlier page is
 missing: offsets step by the page limit the responses report, and a gap holds
@@ -16,13 +18,18 @@ extraction's result.
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricelens.operators import ingest
 from pricelens.session import reliable_checkpoint
-from pricelens.schemas import SEARCH_PAGES, STAGED_OUTPUT_COLUMNS
+from pricelens.schemas import SEARCH_PAGES, STAGED_OUTPUT_COLUMNS, STAGED_RECORDS
 from pricelens.sources.staged import write_staged_lines
 from pricelens.sources.tables import read_if_exists
 
+VERSION = T.StructField("version", T.LongType())
+VERSIONED_PAGES = T.StructType([*SEARCH_PAGES.fields, VERSION])
+VERSIONED_RECORDS = T.StructType([*STAGED_RECORDS.fields, VERSION])
+
 
 def released_pages(pages: DataFrame) -> DataFrame:
     """Pages of each feed up to its first gap in the offset sequence ``0, L, 2L, ...``."""
@@ -39,51 +46,62 @@ def released_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def _write_runs(records: DataFrame, records_table: str, staged_dir: str) -> None:
-    (
-        records.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(records_table)
-    )
-    write_staged_lines(ingest.staged_lines(records), staged_dir)
+def stored_pages(spark: SparkSession, state_dir: str) -> DataFrame:
+    """All pages taken so far, with the ``version`` that brought them."""
+    return read_if_exists(spark, f"{state_dir}/pages", VERSIONED_PAGES)
+
 
+def extract_runs(runs: DataFrame, version: int, categories: DataFrame, state_dir: str, staged_dir: str, hold_back=True) -> None:
+    """Extracts the given runs from the stored pages as a new version of their records and staged files.
 
-def extract_runs(spark, ledger_table, categories, run_ids, records_table, staged_dir, hold_back=True) -> None:
-    """Re-extracts the given runs from the page ledger and rewrites their outputs."""
-    pages = read_if_exists(spark, ledger_table, SEARCH_PAGES).where(F.col("run_id").isin(list(run_ids)))
+    A run without records gets a staged file of one blank line, so nothing of
+    an earlier version stays behind.
+    """
+    spark = runs.sparkSession
+    pages = stored_pages(spark, state_dir).drop("version").join(runs, "run_id", "left_semi")
     if hold_back:
         pages = released_pages(pages)
-    records = reliable_checkpoint(ingest.extract_listings(pages, categories))
-    _write_runs(records, records_table, staged_dir)
+    target = f"{state_dir}/records/version={version}"
+    ingest.extract_listings(pages, categories).write.mode("overwrite").partitionBy("run_id").parquet(target)
+    records = spark.read.schema(STAGED_RECORDS).parquet(target)
+    blank = runs.join(records, "run_id", "left_anti").select("run_id", F.lit(1).alias("line_no"), F.lit("").alias("line"))
+    write_staged_lines(ingest.staged_lines(records).unionByName(blank), staged_dir)
 
 
-def update_batch(batch: DataFrame, categories: DataFrame, state_dir: str, staged_dir: str) -> None:
-    """Adds a batch of pages to the ledger and re-extracts the runs it touched."""
-    spark = batch.sparkSession
-    ledger = f"{state_dir}/pages"
-    runs = [r[0] for r in batch.select("run_id").distinct().collect()]
-    if not runs:
-        return
-    stored = read_if_exists(spark, ledger, SEARCH_PAGES).where(F.col("run_id").isin(runs))
-    merged = reliable_checkpoint(stored.unionByName(batch.select(*stored.columns)).dropDuplicates())
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(ledger)
-    extract_runs(spark, ledger, categories, runs, f"{state_dir}/records", staged_dir, hold_back=True)
+def update_batch(batch: DataFrame, batch_id: int, categories: DataFrame, state_dir: str, staged_dir: str) -> None:
+    """Stores a batch of pages and extracts the runs it touched again."""
+    version = 2 * batch_id
+    (
+        batch.select(*SEARCH_PAGES.names)
+        .dropDuplicates()
+        .write.mode("overwrite")
+        .partitionBy("run_id")
+        .parquet(f"{state_dir}/pages/version={version}")
+    )
+    runs = stored_pages(batch.sparkSession, state_dir).where(F.col("version") == version).select("run_id").distinct()
+    extract_runs(runs, version, categories, state_dir, staged_dir)
 
 
 def release_held(spark: SparkSession, categories: DataFrame, state_dir: str, staged_dir: str) -> None:
-    """After the stream ends, re-extracts runs whose feeds still hold pages, with no hold-back."""
-    ledger = f"{state_dir}/pages"
-    pages = read_if_exists(spark, ledger, SEARCH_PAGES)
-    held = ingest.unique_pages(pages).join(released_pages(pages), [*ingest.FEED, "page_offset"], "left_anti")
-    runs = [r[0] for r in held.select("run_id").distinct().collect()]
-    if runs:
-        extract_runs(spark, ledger, categories, runs, f"{state_dir}/records", staged_dir, hold_back=False)
+    """After the stream ends, extracts runs whose feeds still hold pages, with no hold-back.
+
+    Its version lies between those of the last batch and of the next one.
+    """
+    pages = stored_pages(spark, state_dir)
+    last = pages.agg(F.max("version")).first()[0]
+    if last is not None:
+        pages = pages.drop("version")
+        held = ingest.unique_pages(pages).join(released_pages(pages), [*ingest.FEED, "page_offset"], "left_anti")
+        runs = reliable_checkpoint(held.select("run_id").distinct())
+        extract_runs(runs, last + 1, categories, state_dir, staged_dir, hold_back=False)
 
 
 def read_records(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The staged records extracted so far, in the documented column order."""
-    return spark.read.parquet(f"{state_dir}/records").select(*STAGED_OUTPUT_COLUMNS)
+    """Each run's latest staged records, in the documented column order."""
+    records = read_if_exists(spark, f"{state_dir}/records", VERSIONED_RECORDS)
+    versions = stored_pages(spark, state_dir).select("run_id", "version").unionByName(records.select("run_id", "version"))
+    latest = versions.groupBy("run_id").agg(F.max("version").alias("version"))
+    return records.join(latest, ["run_id", "version"], "left_semi").select(*STAGED_OUTPUT_COLUMNS)
 
 
 def streaming_extract(
@@ -98,7 +116,8 @@ def streaming_extract(
 ):
     """Starts the stream from the page table; returns the ``StreamingQuery``.
 
-    Call :func:`release_held` once the query has stopped.
+    Call :func:`release_held` once the query has stopped. ``state_dir`` belongs
+    to the checkpoint: a stream with a new checkpoint needs a new one.
     """
     reader = spark.readStream.schema(SEARCH_PAGES)
     if max_files_per_trigger:
@@ -107,7 +126,7 @@ def streaming_extract(
     categories = reliable_checkpoint(categories)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        update_batch(batch, categories, state_dir, staged_dir)
+        update_batch(batch, batch_id, categories, state_dir, staged_dir)
 
     writer = pages.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -1,10 +1,9 @@
 """Loading staged lines into the raw table continuously as they land.
 
-The line table is read with the file source. ``dropDuplicates`` on
-``(run_id, line_no)`` keeps a line landed twice, in the same or a later batch,
-from being added again; its state lives in the checkpoint. Keys are a few
-bytes per line, so the state grows slowly even without a watermark, which the
-lines could not carry anyway.
+The line table is read with the file source. A line landed twice, in the same
+or a later batch, is added once: each batch stores the keys of its lines in a
+table partitioned by run, and a later batch looks up only the runs it holds. So
+the stream itself carries no state that grows with the lines.
 
 The foreach-batch sink is made idempotent through a small batch log written
 before the raw append: a replayed batch reuses its logged load time and id
@@ -29,6 +28,21 @@ BATCH_LOG = T.StructType(
         T.StructField("top_id", T.LongType()),
     ]
 )
+LINE_KEY = ["run_id", "line_no"]
+SEEN_LINES = "run_id string, line_no long, batch_id long"
+
+
+def new_lines(batch: DataFrame, batch_id: int, seen_table: str) -> DataFrame:
+    """The batch's lines that no earlier batch held, one row each; stores their keys under the batch."""
+    spark = batch.sparkSession
+    earlier = (
+        read_if_exists(spark, seen_table, SEEN_LINES)
+        .where(F.col("batch_id") < batch_id)
+        .join(batch.select("run_id").distinct(), "run_id", "left_semi")
+    )
+    fresh = loading.distinct_lines(batch).join(earlier, LINE_KEY, "left_anti")
+    fresh.select(*LINE_KEY).write.mode("overwrite").partitionBy("run_id").parquet(f"{seen_table}/batch_id={batch_id}")
+    return fresh
 
 
 def _base_for_batch(spark: SparkSession, raw_table: str, log_table: str, batch_id: int):
@@ -85,17 +99,20 @@ def streaming_raw_append(
 ):
     """Starts the stream from the staged-line table into the raw table; returns the ``StreamingQuery``.
 
-    ``state_dir`` holds the batch log and the table of lines not loaded.
+    ``state_dir`` holds the batch log, the keys of the lines taken and the table
+    of lines not loaded. It belongs to the checkpoint: a stream with a new
+    checkpoint needs a new one.
     """
     reader = spark.readStream.schema(STAGED_LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(lines_table).dropDuplicates(["run_id", "line_no"])
+    lines = reader.parquet(lines_table)
     log_table = f"{state_dir}/batch_log"
     skipped_table = f"{state_dir}/not_loaded"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, batch_id, raw_table, log_table, skipped_table)
+        fresh = new_lines(batch, batch_id, f"{state_dir}/seen")
+        append_batch(fresh, batch_id, raw_table, log_table, skipped_table)
 
     writer = lines.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -1,8 +1,11 @@
 """The command line runs queries and writing jobs on a session it is given."""
 
+import json
 import os
 
 from pricelens import cli
+from pricelens.schemas import STAGED_LINES
+from pricelens.sources.staged import read_staged_lines, write_staged_lines
 
 
 def test_query_written_as_parquet(spark, data_root, scratch):
@@ -27,3 +30,28 @@ def test_transform_load_prints_counts(spark, data_root, scratch):
 def test_every_folder_query_is_offered():
     names = cli.query_names()
     assert "clean_listings" in names and "rank_categories" in names and "extract_listings" in names
+
+
+def test_load_raw_from_staged_files(spark, scratch):
+    staged, raw, array = (os.path.join(scratch, n) for n in ("staged", "raw", "snapshot.json"))
+    lines = [("007", 1, '{"item_id": "A"}'), ("007", 2, "cut off"), ("7", 1, '{"item_id": "B"}')]
+    write_staged_lines(spark.createDataFrame(lines, STAGED_LINES), staged)
+    assert sorted(tuple(r) for r in read_staged_lines(spark, staged).collect()) == lines
+    counts = cli.main(["load-raw", "--staged", staged, "--raw", raw, "--loaded-at", "2026-11-23 09:00:00"], spark=spark)
+    assert (counts["loaded"], counts["not_loaded"]) == (2, 1)
+    with open(array, "w", encoding="utf-8") as fh:
+        json.dump([{"item_id": "C"}], fh)
+    cli.main(["load-raw", "--array", array, "--raw", raw, "--loaded-at", "2026-11-23 09:00:00"], spark=spark)
+    stored = spark.read.parquet(raw).orderBy("id").collect()
+    assert [r.item_id for r in stored] == ["A", "B", "C"]
+
+
+def test_daily_refresh_loads_the_days_runs(spark, data_root, scratch):
+    paths = {n: os.path.join(scratch, n) for n in ("staged", "raw", "clean")}
+    counts = cli.main(
+        ["daily-refresh", "--tables", f"{data_root}/sf0.001", "--day", "2026-11-23", "--loaded-at", "2026-11-23 12:00:00"]
+        + [a for n, p in paths.items() for a in (f"--{n}", p)],
+        spark=spark,
+    )
+    assert counts["staged_lines"] == counts["raw_loaded"] == spark.read.parquet(paths["raw"]).count() > 0
+    assert counts["inserted"] == spark.read.parquet(paths["clean"]).count() > 0

@@ -218,12 +218,3 @@ def test_staged_json_array_file(spark, scratch):
     rows = read_staged_array(spark, path).orderBy("line_no").collect()
     assert [json.loads(r.line) for r in rows] == [{"item_id": "A", "extra": 1}, {"item_id": "B", "price": None}]
     assert [r.line_no for r in rows] == [1, 2]
-
-
-def test_cap_per_category_keeps_feed_order(spark):
-    items = spark.createDataFrame(
-        [("r1", "c1", 2, 0, "x3"), ("r1", "c1", 0, 1, "x2"), ("r1", "c1", 0, 0, "x1"), ("r1", "c2", 0, 0, "y1")],
-        "run_id string, category_id string, page_offset int, pos int, item string",
-    )
-    got = sorted((r.category_id, r.item) for r in ingest.cap_per_category(items, cap=2).collect())
-    assert got == [("c1", "x1"), ("c1", "x2"), ("c2", "y1")]

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelens.plans import load
-from pricelens.schemas import RAW_LISTINGS, STAGED_LINES
-from pricelens.streaming import category_stats, incremental, raw_append
+from pricelens.schemas import CATEGORIES, RAW_LISTINGS, SEARCH_PAGES, STAGED_LINES
+from pricelens.sources.staged import read_staged_lines
+from pricelens.streaming import category_stats, extract, incremental, raw_append
 
 
 def _raw(rid, item, day, price="10.00", load_day="2026-10-02"):
@@ -52,12 +53,12 @@ def test_day_stats_batch_replayed_is_unchanged_and_late_lower_id_wins(spark, scr
     state = os.path.join(scratch, "state")
     winners, stats = os.path.join(state, "w"), os.path.join(state, "s")
     b1 = spark.createDataFrame([_raw(10, "A", "2026-10-01", "30.00"), _raw(11, "B", "2026-10-01", "10.00")], RAW_LISTINGS)
-    category_stats.update_batch(b1, winners, stats)
-    category_stats.update_batch(b1, winners, stats)
+    category_stats.update_batch(b1, 0, winners, stats)
+    category_stats.update_batch(b1, 0, winners, stats)
     got = category_stats.read_stats(spark, stats).collect()
     assert [(r.listings, str(r.avg_price)) for r in got] == [(2, "20.00")]
     late = spark.createDataFrame([_raw(5, "A", "2026-10-01", "50.00", load_day="2026-10-05")], RAW_LISTINGS)
-    category_stats.update_batch(late, winners, stats)
+    category_stats.update_batch(late, 1, winners, stats)
     got = category_stats.read_stats(spark, stats).collect()
     assert [(r.listings, str(r.avg_price), str(r.max_price)) for r in got] == [(2, "30.00", "50.00")]
 
@@ -127,3 +128,55 @@ def test_raw_ids_stay_distinct_when_another_load_comes_between_batches(spark, sc
     load.load_raw(spark, lines, raw, "2026-11-23 09:00:00")
     raw_append.append_batch(lines, 1, raw, log)
     assert sorted(r.id for r in load.read_raw(spark, raw).collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_winners_survive_a_stop_during_the_overwrite(spark, scratch, monkeypatch):
+    winners, stats = os.path.join(scratch, "w"), os.path.join(scratch, "s")
+    b0 = spark.createDataFrame([_raw(10, "A", "2026-10-01", "30.00")], RAW_LISTINGS)
+    b1 = spark.createDataFrame([_raw(11, "B", "2026-10-01", "10.00")], RAW_LISTINGS)
+    category_stats.update_batch(b0, 0, winners, stats)
+
+    def stop_with_the_day_emptied(spark, rewritten, table):
+        load.clear_partition(spark, table, "snapshot_date", "2026-10-01", category_stats.CLEAN_LISTINGS)
+        raise _Stopped
+
+    with monkeypatch.context() as m:
+        m.setattr(category_stats, "put_in_place", stop_with_the_day_emptied)
+        with pytest.raises(_Stopped):
+            category_stats.update_batch(b1, 1, winners, stats)
+    category_stats.update_batch(b1, 1, winners, stats)
+    got = category_stats.read_stats(spark, stats).collect()
+    assert [(r.listings, str(r.avg_price)) for r in got] == [(2, "20.00")]
+
+
+def test_lines_of_earlier_batches_are_not_new(spark, scratch):
+    seen = os.path.join(scratch, "seen")
+    b0 = spark.createDataFrame([("007", 1, "a"), ("007", 1, "a"), ("r2", 1, "b")], STAGED_LINES)
+    b1 = spark.createDataFrame([("007", 1, "a"), ("007", 2, "c"), ("r3", 1, "d")], STAGED_LINES)
+    for _ in range(2):
+        assert sorted(r.line for r in raw_append.new_lines(b0, 0, seen).collect()) == ["a", "b"]
+    for _ in range(2):
+        assert sorted(r.line for r in raw_append.new_lines(b1, 1, seen).collect()) == ["c", "d"]
+
+
+def _page(run, offset, items, status=200, minute=0):
+    body = json.dumps({"limit": 1, "itemSummaries": [{"itemId": i} for i in items]})
+    return (run, "c1", offset, status, datetime.datetime(2026, 11, 23, 8, minute), body)
+
+
+def test_a_failed_copy_fetched_earlier_but_landed_later_clears_the_run(spark, scratch):
+    state, staged = os.path.join(scratch, "state"), os.path.join(scratch, "staged")
+    cats = spark.createDataFrame([("c1", "Toys", 1)], CATEGORIES)
+
+    def batch(batch_id, *pages):
+        extract.update_batch(spark.createDataFrame(pages, SEARCH_PAGES), batch_id, cats, state, staged)
+        return sorted((r.run_id, r.ordinal, r.item_id) for r in extract.read_records(spark, state).collect())
+
+    first = [_page("007", 0, ["A"], minute=5), _page("8", 0, ["B"]), _page("8", 2, ["D"])]
+    for _ in range(2):
+        assert batch(0, *first) == [("007", 1, "A"), ("8", 1, "B")]
+    extract.release_held(spark, cats, state, staged)
+    assert extract.read_records(spark, state).where("run_id = '8'").count() == 2
+    assert batch(1, _page("007", 0, [], status=500), _page("8", 1, ["C"])) == [("8", 1, "B"), ("8", 2, "C"), ("8", 3, "D")]
+    lines = {(r.run_id, r.line_no): r.line for r in read_staged_lines(spark, staged).collect()}
+    assert sorted(lines) == [("007", 1), ("8", 1), ("8", 2), ("8", 3)] and lines["007", 1] == ""
