@@ -6,7 +6,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from pricelens.operators import analytics, cleaning
+from pricelens.operators import analytics, cleaning, ingest
 from pricelens.plans import history_jobs
 from pricelens.sources.tables import read_table
 
@@ -91,6 +91,13 @@ def test_plans_stay_in_the_jvm_and_prune(spark, data_root):
         assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
+def test_page_bodies_are_parsed_once(spark, data_root):
+    pages, categories = (read_table(spark, f"{data_root}/sf0.001", n) for n in ("search_pages", "categories"))
+    plan = ingest.extract_listings(pages, categories)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(StructField(itemSummaries") == 1
+    assert plan.count("Relation [run_id") == 1
+
+
 def test_tiles_when_one_price_holds_most_rows(spark):
     import random
 

@@ -1,12 +1,12 @@
 """Queries without reference SQL, checked against plain-Python versions over the real tables."""
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
-from pricelens.plans import raw_jobs
+from pricelens.plans import history_jobs, raw_jobs
 
 FOLDERS = ["sf0.001", "odd", "sf0.01"]
 
@@ -323,3 +323,13 @@ def test_relist_price_changes_match_python(spark, data_root, folder):
             want.add((item, days[s2]["category"], e1, s2, (s2 - e1).days - 1, before, after, change, pct))
     got = {tuple(r) for r in history_jobs.relist_price_changes(spark, f"{data_root}/{folder}").collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_category_share_trend_matches_python(spark, data_root, folder):
+    rows = _rows(f"{data_root}/{folder}/listing_history.parquet")
+    days = Counter(r["snapshot_date"] for r in rows)
+    pairs = Counter((r["snapshot_date"], r["category"]) for r in rows)
+    got = [tuple(r) for r in history_jobs.category_share_trend(spark, f"{data_root}/{folder}").collect()]
+    assert len(got) == len(pairs)
+    assert set(got) == {(day, category, n, n / days[day]) for (day, category), n in pairs.items()}

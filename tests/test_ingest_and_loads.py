@@ -218,3 +218,31 @@ def test_staged_json_array_file(spark, scratch):
     rows = read_staged_array(spark, path).orderBy("line_no").collect()
     assert [json.loads(r.line) for r in rows] == [{"item_id": "A", "extra": 1}, {"item_id": "B", "price": None}]
     assert [r.line_no for r in rows] == [1, 2]
+
+
+def test_daily_refresh_inserts_exactly_the_new_valid_items(spark, scratch):
+    staged, raw, clean = (os.path.join(scratch, n) for n in ("staged", "raw", "clean"))
+    spark.createDataFrame([_history_row(900, "it4", "2026-11-23")], LISTING_HISTORY).write.partitionBy("snapshot_date").parquet(clean)
+    pages = spark.createDataFrame(
+        [
+            _page("r1", "c1", 0, [_item(1), _item(2, price="N/A")]),
+            _page("r1", "c2", 0, [_item(1, price="11.00"), _item(3, price="150.00", shipping=[{"shippingCost": {"value": "4.50"}}])]),
+            _page("r1", "c2", 2, [_item(4)]),
+            _page("r2", "c1", 0, [_item(5)]),
+        ],
+        SEARCH_PAGES,
+    )
+
+    def refresh():
+        return load.daily_refresh(spark, pages, _cats(spark), ["r1"], "2026-11-23 12:00:00", staged, raw, clean)
+
+    first = refresh()
+    got = sorted((r.id, r.item_id, r.category, str(r.price), str(r.shipping_cost), str(r.total_price)) for r in first.rows.collect())
+    assert got == [(1, "it1", "Toys", "10.00", "0.00", "10.00"), (4, "it3", "Sports", "150.00", "4.50", "154.50")]
+    assert first.counts == {
+        "staged_lines": 5, "raw_loaded": 5, "raw_not_loaded": 0,
+        "read": 5, "rejected": 1, "duplicates": 1, "offered": 3, "inserted": 2, "already_present": 1,
+    }
+    again = refresh()
+    assert again.rows.count() == 0 and again.counts["read"] == 5
+    assert load.read_clean(spark, clean).count() == 3
