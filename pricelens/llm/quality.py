@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from pricelens.llm.words import mix, shingle_hashes, slices, text_bytes, word_hashes
 
-#: Documents that the scorer is trained on at most, taken in order of a hash of their ids.
+#: Documents that the scorer is trained on at most, drawn by a hash of their ids.
 TRAINING_DOCUMENTS = 5_000
 FEATURES = 2048
 _BUCKETS = 16
