@@ -2,12 +2,14 @@
 
 Words and pairs of words of the training texts are counted exactly, in buckets
 by their hash. A count is stored on a logarithmic scale: the filter holds an
-entry for each step up to the count's own. Workers get the filter by broadcast
-and read a count back by probing step after step until one is absent. False
-positives can only raise a count, seldom by more than a step.
-
-The filter's size has a bound. A corpus with more pairs than it has room for
-still enters as a whole, with more false positives.
+entry for each step up to the count's own. A count is read back by probing step
+after step until one is absent. False positives can only raise a count, seldom
+by more than a step.
+
+The filter grows with its entries, so they are as exact in a large corpus as in
+a small one. Workers get a small model by broadcast. A large one stays in its
+buckets: each run of texts sends its distinct words and pairs there, and the
+counts come back to it.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +27,17 @@ from pyspark.sql import functions as F
 from pricelens.llm.words import mix, slices, word_hashes
 from pricelens.session import reliable_checkpoint
 
-#: The most memory that the filter takes on a worker, and its bits for each entry as long as they fit.
-FILTER_BYTES = 512 << 20
+#: The largest model, filter and exact word counts together, that is gathered and broadcast; this takes several times its size.
+BROADCAST_BYTES = 64 << 20
+#: Bits of the filter for each entry.
 ENTRY_BITS = 14
 _MARKS = 5
 #: The counts at which the steps of the scale begin, each about a tenth above the one before.
 SCALE = np.unique(np.ceil(1.1 ** np.arange(400)))
 #: How much the word before may count. Each text is scored under all of these weights, which are equally likely.
 WEIGHTS = (0.0, 0.01, 0.1, 0.4, 0.8)
-#: The most words whose exact counts are broadcast at once; more take several passes.
-VOCABULARY_WORDS = 16_000_000
+#: Bytes of text whose words and pairs are sent to the buckets together.
+ASKED_BYTES = 8 << 20
 #: Bytes of training text for each bucket of the count.
 BUCKET_BYTES = 128 << 20
 #: Words that a task gathers before it sends their counts on.
@@ -43,6 +47,8 @@ END, START = np.uint64(0x8F1BBCDCBFA53E0B), np.uint64(0x6C62272E07BB0142)
 
 COUNTS = "bucket int, words binary, word_counts binary, pairs binary, pair_counts binary"
 TABLES = "bucket int, words binary, word_counts binary, filter binary"
+QUESTIONS = "run string, bucket int, words binary, pairs binary, texts binary"
+ANSWERS = "run string, bucket int, word_counts binary, word_steps binary, pair_steps binary, texts binary"
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,6 +75,27 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
 
 
+def in_buckets(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of hashes by bucket and then by their low half, and where each bucket begins in it."""
+    bucket = bucket_of(hashes, buckets)
+    order = np.argsort((bucket.astype(np.uint64) << np.uint64(32)) | (hashes & np.uint64(0xFFFFFFFF)), kind="stable")
+    return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
+
+
+def packed(keys: np.ndarray) -> bytes:
+    """Sorted numbers of 32 bits as compressed differences, the bytes of equal rank together."""
+    steps = np.diff(keys.astype(np.uint32), prepend=np.uint32(0))
+    planes = np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 4).T)
+    return len(keys).to_bytes(4, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The numbers that ``packed`` was given."""
+    size = int.from_bytes(data[:4], "little")
+    planes = np.frombuffer(pa.decompress(data[4:], 4 * size, "zstd", asbytes=True), np.uint8).reshape(4, size)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint32).ravel(), dtype=np.uint32)
+
+
 def counted(values: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct values in order, and how often each occurs."""
     order = np.argsort(values, kind="stable") if counts is not None else None
@@ -86,14 +113,10 @@ def _count(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         word, word_count = counted(np.concatenate(words))
         pair, pair_count = counted(np.concatenate(pairs))
         columns: list[list] = [[], [], [], [], []]
-        sorted_words, sorted_pairs = (np.argsort(bucket_of(x, buckets), kind="stable") for x in (word, pair))
-        cuts = [
-            np.searchsorted(bucket_of(x, buckets)[order], np.arange(buckets + 1))
-            for x, order in ((word, sorted_words), (pair, sorted_pairs))
-        ]
+        (sorted_words, word_cuts), (sorted_pairs, pair_cuts) = in_buckets(word, buckets), in_buckets(pair, buckets)
         for b in range(buckets):
-            w, p = (order[cut[b] : cut[b + 1]] for order, cut in zip((sorted_words, sorted_pairs), cuts, strict=True))
-            row = (b, word[w].tobytes(), word_count[w].tobytes(), pair[p].astype(np.uint32).tobytes(), pair_count[p].tobytes())
+            w, p = sorted_words[word_cuts[b] : word_cuts[b + 1]], sorted_pairs[pair_cuts[b] : pair_cuts[b + 1]]
+            row = (b, word[w].tobytes(), word_count[w].tobytes(), packed(pair[p]), pair_count[p].tobytes())
             for column, value in zip(columns, row, strict=True):
                 column.append(value)
         words.clear()
@@ -135,10 +158,10 @@ def _marks(keys: np.ndarray, step: int | np.ndarray, size: int | np.ndarray) ->
     return ((x >> np.uint64(32)) % np.asarray(size, np.uint64)).astype(np.int64), bits
 
 
-def build_filter(keys: np.ndarray, counts: np.ndarray, most: int) -> np.ndarray:
-    """A filter of at most ``most`` numbers of 64 bits that holds each key's count."""
+def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A filter, in numbers of 64 bits, that holds each key's count."""
     steps = steps_of(counts)
-    out = np.zeros(max(1, min(most, ceil(int(steps.sum()) * ENTRY_BITS / 64))), np.uint64)
+    out = np.zeros(max(1, ceil(int(steps.sum()) * ENTRY_BITS / 64)), np.uint64)
     for step in range(1, int(steps.max(initial=0)) + 1):
         held = keys[steps >= step]
         for i in range(0, len(held), 1 << 20):
@@ -146,37 +169,35 @@ def build_filter(keys: np.ndarray, counts: np.ndarray, most: int) -> np.ndarray:
     return out
 
 
-def _merge(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Adds up the counts of each bucket and builds its part of the filter."""
     held: dict[int, list[list[np.ndarray]]] = {}
-    kinds = (np.uint64, np.uint32, np.uint32, np.uint32)
+    kinds = (np.uint64, np.uint32, None, np.uint32)
     for batch in batches:
         for bucket, *blobs in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             parts = held.setdefault(bucket, [[], [], [], []])
             for part, blob, kind in zip(parts, blobs, kinds, strict=True):
-                part.append(np.frombuffer(blob, kind))
+                part.append(np.frombuffer(blob, kind) if kind else unpacked(blob))
     for bucket in list(held):
         word, word_count, pair, pair_count = map(np.concatenate, held.pop(bucket))
         word, word_count = counted(word, word_count.astype(np.int64))
         pair, pair_count = counted(pair, pair_count)
         keys = np.concatenate([word.astype(np.uint32), ~pair])  # words and pairs that agree in their low half differ
-        bits = build_filter(keys, np.concatenate([word_count, pair_count]), FILTER_BYTES // 8 // buckets)
+        bits = build_filter(keys, np.concatenate([word_count, pair_count]))
         row = (bucket, word.tobytes(), word_count.tobytes(), bits.tobytes())
         names = [part.split()[0] for part in TABLES.split(", ")]
         yield pa.RecordBatch.from_arrays([pa.array([v]) for v in row], schema=pa.schema(zip(names, [pa.int32(), *[pa.binary()] * 3], strict=True)))
 
 
 @dataclass(frozen=True)
-class Model:
-    """The filter, in a part for each bucket, and the totals of the training texts."""
+class Filter:
+    """The filter, in a part for each of its buckets."""
 
-    filter: np.ndarray
+    numbers: np.ndarray
     begins: np.ndarray
-    n_tokens: int
-    n_words: int
 
-    def counts(self, hashes: np.ndarray, pairs: bool = False) -> np.ndarray:
-        """The counts of words or pairs as the filter holds them."""
+    def steps(self, hashes: np.ndarray, pairs: bool = False) -> np.ndarray:
+        """The steps that words or pairs reach."""
         bucket = bucket_of(hashes, len(self.begins) - 1)
         keys = hashes.astype(np.uint32)
         keys = ~keys if pairs else keys
@@ -184,38 +205,56 @@ class Model:
         steps, left = np.zeros(len(hashes), np.int64), np.arange(len(hashes))
         while len(left):
             at, bits = _marks(keys[left], steps[left] + 1, size[left])
-            left = left[(self.filter[begin[left] + at] & bits) == bits]
+            left = left[(self.numbers[begin[left] + at] & bits) == bits]
             left = left[steps[left] < len(SCALE) - 1]
             steps[left] += 1
-        return count_at(steps)
-
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        """The log10 probability of each text, its end included."""
-        word, before, first = tokens(texts)
-        distinct, places = np.unique(np.concatenate([word, before]), return_inverse=True)
-        counts = self.counts(distinct)[places]
-        alone = (counts[: len(word)] + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1))
-        seen = self.counts(pair_hashes(before, word), pairs=True)
-        after = seen / np.maximum(np.maximum(counts[len(word) :], seen), 1)
-        each = np.stack([np.add.reduceat(np.log10((1 - w) * alone + w * after), first[:-1]) for w in WEIGHTS])
-        best = each.max(0)
-        return best + np.log10(np.mean(10 ** (each - best), axis=0))
-
-
-def fit_model(training: DataFrame) -> tuple[Model, DataFrame]:
-    """Counts the texts of a table; returns the model and a table of exact word counts by bucket."""
+        return steps
+
+
+@dataclass(frozen=True)
+class Totals:
+    """Tokens and distinct ones of the training texts, and the bytes of the model."""
+
+    tokens: int
+    words: int
+    size: int
+
+
+def exact_counts(words: np.ndarray, counts: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """The counts of the words asked for, 0 for those that are not among the sorted ``words``."""
+    if not len(words):
+        return np.zeros(len(asked), np.int64)
+    at = np.minimum(np.searchsorted(words, asked), len(words) - 1)
+    return np.where(words[at] == asked, counts[at], 0)
+
+
+def probabilities(
+    totals: Totals, first: np.ndarray, exact: np.ndarray, word: np.ndarray, before: np.ndarray, pair: np.ndarray
+) -> list[np.ndarray]:
+    """Tokens, known tokens, base score and score of each text.
+
+    ``exact`` holds the exact count of each token; ``word``, ``before`` and ``pair``
+    hold the filter's counts of the token, its context and both together.
+    """
+    smoothed = totals.tokens + 0.5 * (totals.words + 1)
+    n_tokens, begins = np.diff(first), first[:-1]
+    known = np.add.reduceat((exact > 0).astype(np.int64), begins)
+    base = np.add.reduceat(np.log10(exact + 0.5), begins) - n_tokens * np.log10(smoothed)
+    alone, after = (word + 0.5) / smoothed, pair / np.maximum(np.maximum(before, pair), 1)
+    each = np.stack([np.add.reduceat(np.log10((1 - w) * alone + w * after), begins) for w in WEIGHTS])
+    best = each.max(0)
+    return [n_tokens, known, base, best + np.log10(np.mean(10 ** (each - best), axis=0))]
+
+
+def fit_model(training: DataFrame) -> tuple[DataFrame, int, Totals]:
+    """Counts the texts of a table; returns the model as a table by bucket, the number of buckets, and totals."""
     total = training.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    spark = training.sparkSession
-    buckets = max(2 * spark.sparkContext.defaultParallelism, ceil(total / BUCKET_BYTES))
+    buckets = max(2 * training.sparkSession.sparkContext.defaultParallelism, ceil(total / BUCKET_BYTES))
     parts = training.select("text").mapInArrow(lambda batches: _count(buckets, batches), COUNTS)
-    tables = reliable_checkpoint(
-        parts.repartition(buckets, "bucket").mapInArrow(lambda batches: _merge(buckets, batches), TABLES)
-    )
-    held = {r["bucket"]: np.frombuffer(r["filter"], np.uint64) for r in tables.select("bucket", "filter").toLocalIterator()}
-    filters = [held.pop(b, np.zeros(1, np.uint64)) for b in range(buckets)]
-    begins = np.concatenate([[0], np.cumsum([len(f) for f in filters])])
+    tables = reliable_checkpoint(parts.repartition(buckets, "bucket").mapInArrow(_merge, TABLES))
+    size = F.sum(F.octet_length("words") + F.octet_length("word_counts") + F.octet_length("filter"))
     sums = tables.select("words", "word_counts").mapInArrow(_totals, "tokens long, words long").groupBy().sum().first()
-    return Model(np.concatenate(filters), begins, sums[0] or 0, sums[1] or 0), tables.select("bucket", "words", "word_counts")
+    return tables, buckets, Totals(sums[0] or 0, sums[1] or 0, tables.agg(size).first()[0] or 0)
 
 
 def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,17 +270,123 @@ def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], names=["tokens", "words"])
 
 
-def _vocabularies(tables: DataFrame, n_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The exact counts of all words, in parts of bounded size."""
-    parts = max(1, ceil(n_words / VOCABULARY_WORDS))
-    for part in range(parts):
-        words, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for row in tables.where(F.pmod("bucket", F.lit(parts)) == part).toLocalIterator():
-            words.append(np.frombuffer(row["words"], np.uint64))
-            counts.append(np.frombuffer(row["word_counts"], np.int64))
-        joined = np.concatenate(words)
-        order = np.argsort(joined)
-        yield joined[order], np.concatenate(counts)[order]
+def _by_broadcast(rows: DataFrame, tables: DataFrame, buckets: int, totals: Totals, schema: str) -> DataFrame:
+    """Scores the texts with the whole model on each worker."""
+    filters, words, counts = [np.zeros(1, np.uint64)] * buckets, [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for row in tables.toLocalIterator():
+        filters[row["bucket"]] = np.frombuffer(row["filter"], np.uint64)
+        words.append(np.frombuffer(row["words"], np.uint64))
+        counts.append(np.frombuffer(row["word_counts"], np.int64))
+    begins = np.concatenate([[0], np.cumsum([len(f) for f in filters])])
+    joined = np.concatenate(words)
+    order = np.argsort(joined)
+    context = rows.sparkSession.sparkContext
+    known = context.broadcast((joined[order], np.concatenate(counts)[order]))
+    shared = context.broadcast(Filter(np.concatenate(filters), begins))
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole, "text"):
+                word, before, first = tokens(batch.column("text"))
+                distinct, places = np.unique(np.concatenate([word, before]), return_inverse=True)
+                exact = exact_counts(*known.value, distinct)[places[: len(word)]]
+                held = count_at(shared.value.steps(distinct))[places]
+                pair = count_at(shared.value.steps(pair_hashes(before, word), pairs=True))
+                yield _scored(batch, probabilities(totals, first, exact, held[: len(word)], held[len(word) :], pair))
+
+    return rows.mapInArrow(compute, schema)
+
+
+def _scored(batch: pa.RecordBatch, values: list[np.ndarray]) -> pa.RecordBatch:
+    names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"]
+    return pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), *map(pa.array, values)], names=names)
+
+
+@dataclass(frozen=True)
+class Asked:
+    """Distinct hashes in the order of their buckets, where each bucket's begin, and the place of each token's hash."""
+
+    hashes: np.ndarray
+    cuts: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: np.ndarray, buckets: int) -> Asked:
+        distinct, places = np.unique(hashes, return_inverse=True)
+        order, cuts = in_buckets(distinct, buckets)
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        return cls(distinct[order], cuts, rank[places])
+
+
+def _ask(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each run of texts, a row with the texts and a row for each bucket with what is asked of it."""
+    schema = pa.schema([("run", pa.string()), ("bucket", pa.int32()), *((n, pa.binary()) for n in ("words", "pairs", "texts"))])
+    for whole in batches:
+        for batch in slices(whole, "text", ASKED_BYTES):
+            word, before, _ = tokens(batch.column("text"))
+            words, pairs = Asked.of(np.concatenate([word, before]), buckets), Asked.of(pair_hashes(before, word), buckets)
+            run, sink = uuid4().hex, pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(batch)
+            rows = [(run, None, None, None, sink.getvalue().to_pybytes())]
+            for b in range(buckets):
+                w, p = (x.hashes[x.cuts[b] : x.cuts[b + 1]] for x in (words, pairs))
+                if len(w) or len(p):
+                    rows.append((run, b, w.tobytes(), packed(p), None))
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Looks up what is asked of each bucket; the bucket's part of the model comes before its questions."""
+    kinds = [pa.string(), pa.int32(), *[pa.binary()] * 4]
+    names = [part.split()[0] for part in ANSWERS.split(", ")]
+    bucket, words, counts, part = None, np.zeros(0, np.uint64), np.zeros(0, np.int64), Filter(np.zeros(1, np.uint64), np.array([0, 1]))
+    nothing = words, counts, part
+    for batch in batches:
+        for row in range(batch.num_rows):
+            run, b, asked, pairs, word_counts, numbers = (c[row].as_py() for c in batch.columns)
+            if b != bucket:
+                bucket, (words, counts, part) = b, nothing
+            if run is None:
+                numbers = np.frombuffer(numbers, np.uint64)
+                words, counts = np.frombuffer(asked, np.uint64), np.frombuffer(word_counts, np.int64)
+                part = Filter(numbers, np.array([0, len(numbers)]))
+                continue
+            asked, pairs = np.frombuffer(asked, np.uint64), unpacked(pairs).astype(np.uint64)
+            found = exact_counts(words, counts, asked), part.steps(asked).astype(np.uint16), part.steps(pairs, pairs=True).astype(np.uint16)
+            values = run, b, *(x.tobytes() for x in found), None
+            yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds, strict=True)], names=names)
+
+
+def _by_buckets(rows: DataFrame, tables: DataFrame, buckets: int, totals: Totals, schema: str) -> DataFrame:
+    """Scores the texts with the model left in its buckets."""
+    questions = reliable_checkpoint(rows.mapInArrow(lambda batches: _ask(buckets, batches), QUESTIONS))
+    parts = tables.selectExpr("string(null) as run", "bucket", "words", "binary(null) as pairs", "word_counts", "filter")
+    asked = questions.where("bucket is not null").selectExpr(
+        "run", "bucket", "words", "pairs", "binary(null) as word_counts", "binary(null) as filter"
+    )
+    met = parts.union(asked).repartition(buckets, "bucket").sortWithinPartitions("bucket", F.col("run").asc_nulls_first())
+    texts = questions.where("bucket is null").selectExpr(
+        "run", "bucket", "binary(null) as word_counts", "binary(null) as word_steps", "binary(null) as pair_steps", "texts"
+    )
+
+    def compute(table: pa.Table) -> pa.Table:
+        answers = sorted((r for r in table.to_pylist() if r["texts"] is None), key=lambda r: r["bucket"])
+        texts = next(t for t in table.column("texts").to_pylist() if t is not None)
+        batch = pa.ipc.open_stream(texts).read_next_batch()
+        word, before, first = tokens(batch.column("text"))
+        words, pairs = Asked.of(np.concatenate([word, before]), buckets), Asked.of(pair_hashes(before, word), buckets)
+        exact, held, pair = (
+            np.frombuffer(b"".join(r[name] for r in answers), kind)
+            for name, kind in (("word_counts", np.int64), ("word_steps", np.uint16), ("pair_steps", np.uint16))
+        )
+        held, size = count_at(held.astype(np.int64))[words.places], len(word)
+        pair = count_at(pair.astype(np.int64))[pairs.places]
+        values = probabilities(totals, first, exact[words.places[:size]], held[:size], held[size:], pair)
+        return pa.Table.from_batches([_scored(batch, values)])
+
+    return texts.union(met.mapInArrow(_answer, ANSWERS)).groupBy("run").applyInArrow(compute, schema)
 
 
 def score_texts(documents: DataFrame, training: Column) -> DataFrame:
@@ -254,36 +399,11 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     scored and held out; repeated rows are scored and counted each time.
     """
     rows = documents.select("doc_id", "text", F.coalesce(~training, F.lit(True)).alias("held_out"))
-    model, tables = fit_model(rows.where("not held_out"))
-    context = documents.sparkSession.sparkContext
-    shared = context.broadcast(model)
+    tables, buckets, totals = fit_model(rows.where("not held_out"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, text string, held_out boolean, n_tokens long, n_known long, base_score double, score double"
-    scale = np.log10(model.n_tokens + 0.5 * (model.n_words + 1))
-    out = rows.selectExpr("*", "0L as n_tokens", "0L as n_known", "0D as base_score", "0D as score")
-    for i, vocabulary in enumerate(_vocabularies(tables, model.n_words)):
-        known = context.broadcast(vocabulary)
-
-        def compute(batches: Iterator[pa.RecordBatch], first_pass: bool = i == 0, known=known) -> Iterator[pa.RecordBatch]:
-            words, counts = known.value
-            for whole in batches:
-                for batch in slices(whole, "text"):
-                    doc_id, text, held_out, n_tokens, n_known, base, score = batch.columns
-                    token, _, first = tokens(text)
-                    distinct, places = np.unique(token, return_inverse=True)
-                    at = np.minimum(np.searchsorted(words, distinct), max(len(words) - 1, 0))
-                    found = words[at] == distinct if len(words) else np.zeros(len(distinct), bool)
-                    gain = np.where(found, np.log10(np.where(found, counts[at] if len(words) else 0, 0) + 0.5) - np.log10(0.5), 0)
-                    base = base.to_numpy() + np.add.reduceat(gain[places], first[:-1])
-                    n_known = n_known.to_numpy() + np.add.reduceat(found[places].astype(np.int64), first[:-1])
-                    if first_pass:
-                        n_tokens = np.diff(first)
-                        base = base + n_tokens * (np.log10(0.5) - scale)
-                        score = shared.value.scores(text)
-                    columns = [doc_id, text, held_out, *map(pa.array, (n_tokens, n_known, base, score))]
-                    yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
-
-        out = (reliable_checkpoint(out) if i else out).mapInArrow(compute, schema)
+    schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+    score = _by_broadcast if totals.size <= BROADCAST_BYTES else _by_buckets
+    out = score(rows, tables, buckets, totals, schema)
     return out.select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(totals.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
