@@ -4,12 +4,15 @@ A page is read as a row of text blocks. A linear classifier gives each block a
 cost for being left out or kept; neighbours, and more so those under one
 element, pay for being treated differently. The cheapest labelling is a minimum
 cut of that graph, found by max-flow.
+
+Forms and elements with telling names mark boilerplate, but not when they hold
+the article itself or, on a page without one, nearly all of the text.
 """
 
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass
 from html import unescape
 
@@ -39,7 +42,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that a new one of the same kind closes.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 ARTICLE = frozenset(["article", "main"])
-BOILERPLATE = frozenset("nav header footer aside form dialog menu button head".split())
+#: Elements whose names say nothing about the text in them.
+WHOLE = frozenset(["html", "body", "main"])
+BOILERPLATE = frozenset("nav header footer aside dialog menu button head".split())
 #: Words in class, id or role that mark what surrounds an article.
 MARKS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie cookies"
@@ -62,6 +67,8 @@ class Block:
     in_boilerplate: bool
     heading: bool
     linked: int
+    #: Numbers of the forms and marked elements around the block.
+    marked: tuple[int, ...] = ()
 
     def score(self) -> int:
         """How much the block looks like main text."""
@@ -79,8 +86,10 @@ class Block:
 def read_blocks(html: str) -> list[Block]:
     """The blocks of a page in order, with character references decoded and white space joined."""
     blocks: list[Block] = []
-    # Open elements: name, number, whether in an article, whether in boilerplate.
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    # Open elements: name, number, whether in an article, whether in boilerplate, the marked elements around.
+    stack: list[tuple[str, int, bool, bool, tuple[int, ...]]] = [("", 0, False, False, ())]
+    # The marked elements around the first element of each kind that holds an article.
+    around: dict[str, tuple[int, ...]] = {}
     parts: list[str] = []
     linked, link_depth, number, at = 0, 0, 0, 0
 
@@ -89,10 +98,10 @@ def read_blocks(html: str) -> list[Block]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            name, parent, article, boilerplate = stack[-1]
+            name, parent, article, boilerplate, marked = stack[-1]
             outer = stack[-2][1] if name in SELF_CLOSING and len(stack) > 1 else parent
             heading = len(name) == 2 and name[0] == "h" and name[1].isdigit()
-            blocks.append(Block(text, outer, article, boilerplate, heading, linked))
+            blocks.append(Block(text, outer, article, boilerplate, heading, linked, marked))
         linked = 0
 
     for token in _TOKEN.finditer(html):
@@ -121,20 +130,35 @@ def read_blocks(html: str) -> list[Block]:
                     stack.pop()
                 number += 1
                 marks = {w for m in _NAMES.findall(token[4]) for w in _PARTS.findall("".join(m).lower())} if token[4] else set()
-                _, _, article, boilerplate = stack[-1]
-                stack.append(
-                    (
-                        name,
-                        number,
-                        article or name in ARTICLE,
-                        boilerplate or (name in BOILERPLATE and not (name == "header" and article)) or not MARKS.isdisjoint(marks),
-                    )
-                )
+                _, _, article, boilerplate, marked = stack[-1]
+                # An article within another one is a comment on it, so its names count.
+                plain = name in WHOLE or name == "article" and all(s[0] != "article" for s in stack)
+                if name == "form" or not plain and not MARKS.isdisjoint(marks):
+                    marked = (*marked, number)
+                boilerplate = boilerplate or (name in BOILERPLATE and not (name == "header" and article))
+                if name in ARTICLE and not boilerplate:
+                    around.setdefault(name, marked)
+                stack.append((name, number, article or name in ARTICLE, boilerplate, marked))
     parts.append(html[at:])
     close_block()
+    wrappers = {n for marked in around.values() for n in marked} if around else _page_wrappers(blocks)
+    for block in blocks:
+        block.in_boilerplate = block.in_boilerplate or not wrappers.issuperset(block.marked)
     return blocks
 
 
+def _page_wrappers(blocks: list[Block]) -> set[int]:
+    """Marked elements around most of the text of a page, if nothing outside of marked elements looks like main text."""
+    free = [b for b in blocks if not b.in_boilerplate]
+    if any(b.score() > 0 for b in free if not b.marked):
+        return set()
+    sizes: Counter[int] = Counter()
+    for block in free:
+        for n in block.marked:
+            sizes[n] += len(block.text)
+    return {n for n, size in sizes.items() if 2 * size > sum(len(b.text) for b in free)}
+
+
 def minimum_cut(scores: list[int], edges: list[tuple[int, int, int]]) -> list[bool]:
     """Labels with the least cost: a node pays its score's size if its label is against it, an edge if its ends differ."""
     room: list[dict[int, int]] = [{} for _ in scores]
