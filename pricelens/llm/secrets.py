@@ -8,7 +8,6 @@ found in an unwrapped layer is reported where it lies in the original text.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
 from collections.abc import Iterator
@@ -36,11 +35,20 @@ _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
 # The shortest secret, an access key of 16 characters, has 22 characters in base64.
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{22,}")
+# Base64 over several lines, also quoted or with line breaks written as escapes.
+_BREAK = r"[\x20\t]*(?:\r?\n|(?:\\r)?\\n)[>\x20\t]*"
+_WRAPPED = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{8,}}+(?:{_BREAK}[A-Za-z0-9+/_-]++)+")
+_LINE = re.compile(rf"{_BREAK}|([A-Za-z0-9+/_-]+)")
+# Where gzip or zlib data may begin in base64: its first characters, for zlib only at the start of a part.
+_PACKED = re.compile(r"H4sI|(?:\A|(?<=[+/]))e[A-P]")
+# Readable parts of other data that are long enough for a secret.
+_READABLE = re.compile(rb"[\t\n\r\x20-\x7e]{14,}")
 
 # Texts without a match hold neither a secret nor an encoded part.
 _SUSPECT = (
     r"(?i:password|passwd|secret|token|api_?key)|AKIA|[0-9a-f]{32}"
     r"|%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|[A-Za-z0-9+/_-]{22}"
+    r"|[A-Za-z0-9+/_-]{8}[\x20\t]*(?:\r?\n|(?:\\r)?\\n)[>\x20\t]*[A-Za-z0-9+/_-]"
 )
 
 
@@ -99,20 +107,61 @@ def _unwrapped(layer: Layer) -> Iterator[Layer]:
         if joined:
             yield Layer(joined, np.concatenate([*starts, layer.starts[at:]]), np.concatenate([*ends, layer.ends[at:]]))
     for m in _BASE64.finditer(layer.text):
-        run = m[0][: len(m[0]) - (len(m[0]) % 4 == 1)]
+        yield from _decoded(layer, m[0], np.arange(m.start(), m.end()))
+    for m in _WRAPPED.finditer(layer.text):
+        lines = [x for x in _LINE.finditer(layer.text, m.start(), m.end()) if x[1]]
+        run = "".join(x[1] for x in lines)
+        if len(run) >= 22:
+            yield from _decoded(layer, run, np.concatenate([np.arange(x.start(), x.end()) for x in lines]))
+
+
+def _bytes(run: str) -> bytes:
+    """The bytes of a run of base64 without its padding."""
+    run = run[: len(run) - (len(run) % 4 == 1)]
+    return base64.b64decode(run + "=" * (-len(run) % 4))
+
+
+def _decoded(layer: Layer, run: str, places: np.ndarray) -> Iterator[Layer]:
+    """What a run of base64 holds, wherever in it the encoded part begins; ``places`` are its characters in the layer."""
+    run = run.replace("-", "+").replace("_", "/")
+    for m in _PACKED.finditer(run):
+        plain, size = _unpacked(run, m.start())
+        first, last = places[m.start()], places[min(m.start() + size, len(run)) - 1]
+        for text in [""] if plain is None else [text for text, _ in _texts(plain)]:
+            yield Layer(text, np.full(max(len(text), 1), layer.starts[first]), np.full(max(len(text), 1), layer.ends[last]))
+    for shift in range(4):
+        data = _bytes(run[shift:])
+        for text, at in _texts(data):
+            # The byte at which each character starts; each byte lies in known characters of the run.
+            sizes = np.ones(len(text), np.int64) if text.isascii() else np.array([len(c.encode()) for c in text])
+            ends = at + np.cumsum(sizes)
+            first, last = shift + (ends - sizes) * 4 // 3, shift + np.minimum((ends * 8 + 5) // 6, len(run) - shift) - 1
+            yield Layer(text, layer.starts[places[first]], layer.ends[places[last]])
+
+
+def _texts(data: bytes) -> list[tuple[str, int]]:
+    """The data as text, or its readable parts if it is not text as a whole, each with the byte at which it starts."""
+    try:
+        return [(data.decode("utf-8"), 0)] if data else []
+    except UnicodeDecodeError:
+        return [(m[0].decode("ascii"), m.start()) for m in _READABLE.finditer(data)]
+
+
+def _unpacked(run: str, start: int) -> tuple[bytes | None, int]:
+    """What compressed data in base64 unpacks to, as far as it is whole, or None if that is too much; and its characters."""
+    unpacker, out, size, read = zlib.decompressobj(wbits=47), [], 0, 0
+    for i in range(start, len(run), 1 << 12):
+        data = _bytes(run[i : i + (1 << 12)])
         try:
-            data = base64.b64decode(run.replace("-", "+").replace("_", "/") + "=" * (-len(run) % 4))
-        except binascii.Error:
-            continue
-        plain = _as_text(data)
-        if plain is None:
-            continue
-        if len(plain) == len(data):  # one byte a character: each lies in known characters of the run
-            byte = np.arange(len(data))
-            first, last = m.start() + byte * 4 // 3, m.start() + np.minimum((byte * 8 + 7) // 6, len(run) - 1)
-        else:
-            first, last = np.full(max(len(plain), 1), m.start()), np.full(max(len(plain), 1), m.end() - 1)
-        yield Layer(plain, layer.starts[first], layer.ends[last])
+            out.append(unpacker.decompress(data, LAYER_LIMIT + 1 - size))
+        except zlib.error:
+            break
+        size, read = size + len(out[-1]), read + len(data) - len(unpacker.unused_data)
+        if size > LAYER_LIMIT or unpacker.unconsumed_tail:
+            return None, len(run)
+        if unpacker.eof:
+            break
+    return b"".join(out), max(1, (read * 8 + 5) // 6)
 
 
 def _resolved(escapes: str) -> str | None:
