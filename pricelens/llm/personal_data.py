@@ -34,9 +34,14 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-# What the tagger reads around: runs with at least seven digits, and words that stand for "@" or ".".
-_PLACE = re.compile(r"[0-9](?:[^0-9A-Za-z\n]{0,3}[0-9]){6,}|@|[\[({]\s?at\s?[\])}]|\bdot\b", re.IGNORECASE)
-_SUSPECT = r"(?i)[0-9][^0-9A-Za-z\n]{0,3}[0-9]|@|[\[({]\s?at\s?[\])}]|\bdot\b"
+# What the tagger reads around: runs with at least seven digits, four numbers in a row, and words that stand for "@" or ".".
+_PLACE = re.compile(
+    r"[0-9](?:[^0-9A-Za-z\n]{0,3}[0-9]){6,}|[0-9]{1,3}(?:[^0-9A-Za-z\n]{1,5}[0-9]{1,3}){3}"
+    r"|@|[\[({]\s?at\s?[\])}]|\bdot\b",
+    re.IGNORECASE,
+)
+_WORD, _NUMBERS = re.compile(r"\S*"), re.compile(r"[0-9].*[0-9]", re.DOTALL)
+_SUSPECT = r"(?i)[0-9][^0-9A-Za-z\n]{0,5}[0-9]|@|[\[({]\s?at\s?[\])}]|\bdot\b"
 
 _ALPHABET = "\x00abcdefghijklmnopqrstuvwxyz0 \n@.,:;-+()[]{}_%/#'\"=&"
 _SYMBOLS = np.full(128, len(_ALPHABET), np.int64)
@@ -149,10 +154,12 @@ def _holds_up(kind: str, text: str) -> bool:
 
 
 def places(text: str) -> list[tuple[int, int]]:
-    """Parts of the text that the tagger reads, with a margin; parts that meet are joined."""
+    """Parts of the text that the tagger reads, with a margin up to the end of a word; parts that meet are joined."""
     out: list[tuple[int, int]] = []
     for m in _PLACE.finditer(text):
         start, end = max(0, m.start() - MARGIN), min(len(text), m.end() + MARGIN)
+        start -= _WORD.match(text[max(0, start - WINDOW) : start][::-1]).end()
+        end = _WORD.match(text, end, end + WINDOW).end()
         if out and start <= out[-1][1]:
             out[-1] = (out[-1][0], end)
         else:
@@ -188,6 +195,8 @@ def tagged(texts: list[str], tagger: Tagger) -> list[list[Span]]:
                 kind, part = KINDS[labels[a] - 1], texts[i][start + a : start + b]
                 a += len(part) - len(part.lstrip(" .,:;-\n"))
                 part = part.strip(" .,:;-\n")
+                if kind == "ip" and (numbers := _NUMBERS.search(part)):  # without letters tagged by mistake
+                    a, part = a + numbers.start(), numbers[0]
                 if _holds_up(kind, part):
                     out[i].append((kind, start + a, start + a + len(part)))
     return out
