@@ -19,7 +19,7 @@ import inspect
 import json
 
 from pricelens.plans import history_jobs, load, raw_jobs
-from pricelens.sources.staged import read_staged_array, read_staged_lines
+from pricelens.sources.staged import read_staged_lines
 from pricelens.sources.tables import read_table
 
 
@@ -56,7 +56,7 @@ def parser() -> argparse.ArgumentParser:
     w = sub.add_parser("load-raw", help="append staged snapshot files to the raw table")
     files = w.add_mutually_exclusive_group(required=True)
     files.add_argument("--staged", help="folder of JSON Lines files, one run_id=... folder per run")
-    files.add_argument("--array", help="file or folder of files that hold one JSON array of records each")
+    files.add_argument("--array", help="file or folder of snapshot files, one JSON array of records per run")
     w.add_argument("--raw", required=True)
     w.add_argument("--loaded-at", required=True)
     w.add_argument("--not-loaded", help="table for the lines that are not loaded")
@@ -98,9 +98,9 @@ def main(argv=None, spark=None) -> dict:
     elif args.command == "load-raw":
         if args.staged:
             lines = read_staged_lines(spark, args.staged)
+            result = load.load_raw(spark, lines, args.raw, args.loaded_at, args.not_loaded)
         else:
-            lines = read_staged_array(spark, args.array).withColumnRenamed("file", "run_id")
-        result = load.load_raw(spark, lines, args.raw, args.loaded_at, args.not_loaded)
+            result = load.load_snapshot_files(spark, args.array, args.raw, args.loaded_at, args.not_loaded)
     elif args.command == "transform-load":
         result = load.transform_load(spark, args.raw, args.clean, args.run_date, args.loaded_at, args.quarantine)
     else:

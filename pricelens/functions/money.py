@@ -17,18 +17,23 @@ def parse_money(text: Column) -> Column:
     return F.trim(text).try_cast(MONEY)
 
 
+def exact_quotient(total: Column, n: Column) -> Column:
+    """``total / n`` for a sum of prices and a count, with twelve places; null when ``n`` is 0."""
+    return F.try_divide(total.cast("decimal(28,2)"), n.cast("decimal(18,0)"))
+
+
 def exact_mean(values: Column) -> Column:
     """Unrounded mean of the non-null decimals in a group, kept as a decimal.
 
     ``avg`` on decimals rounds to an intermediate scale; ``sum / count`` keeps
     twelve places, so the two-place rounding that follows is exact.
     """
-    return F.try_divide(F.sum(values), F.count(values).cast("decimal(18,0)"))
+    return exact_quotient(F.sum(values), F.count(values))
 
 
 def mean_2dp(values: Column) -> Column:
     """Exact mean of the non-null decimals rounded half away from zero to 2 places."""
-    return F.round(exact_mean(values), 2).cast(MONEY)
+    return round_2dp(exact_mean(values))
 
 
 def round_2dp(value: Column) -> Column:

@@ -25,17 +25,24 @@ def payload_fields(payload: Column) -> Column:
     return F.from_json(payload, PAYLOAD_SCHEMA)
 
 
-def is_json_object(payload: Column) -> Column:
-    """True when the whole text is one valid JSON object.
+def json_array_texts(text: Column) -> Column:
+    """The elements of a JSON array as JSON texts, in order; null unless the whole text is one valid JSON array.
 
-    The parser stops at an object's closing brace and would accept text after
-    it. So the text is read as the first of two elements of a list: anything
-    beyond one object breaks the list or adds to it.
+    The parser stops where a value ends and would accept text after it. So the
+    text is read as the first of two arrays. The second holds the text's hash,
+    which the text itself can't hold: anything beyond one array breaks the list
+    or takes the place of that mark.
     """
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    listed = F.from_json(F.concat(F.lit("["), payload, F.lit(',"end"]')), "array<string>", options)
-    whole = (F.size(listed) == 2) & F.get(listed, 0).startswith("{") & (F.get(listed, 1) == "end")
-    return F.coalesce(whole, F.lit(False))
+    mark = F.hex(F.xxhash64(text))
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(',["'), mark, F.lit('"]]')), "array<array<string>>", options)
+    return F.when((F.size(both) == 2) & (F.get(F.get(both, 1), 0) == mark), F.get(both, 0))
+
+
+def is_json_object(payload: Column) -> Column:
+    """True when the whole text is one valid JSON object."""
+    alone = F.size(json_array_texts(F.concat(F.lit("["), payload, F.lit("]")))) == 1
+    return F.coalesce(payload.rlike(r"^\s*\{") & alone, F.lit(False))
 
 
 def object_fields(payload: Column) -> Column:

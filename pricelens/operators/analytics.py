@@ -47,14 +47,17 @@ def daily_category_avg(df: DataFrame) -> DataFrame:
     return df.groupBy("category", "snapshot_date").agg(mean_2dp(F.col("price")).alias("avg_price"))
 
 
+def with_day_change(daily: DataFrame, group: str) -> DataFrame:
+    """Adds the previous observed day's ``avg_price`` in the group and the change against it in percent."""
+    w = Window.partitionBy(group).orderBy("snapshot_date")
+    before = daily.withColumn("previous_avg_price", F.lag("avg_price").over(w))
+    return before.withColumn("pct_change", pct_change(F.col("avg_price"), F.col("previous_avg_price")))
+
+
 def daily_price_change(df: DataFrame) -> DataFrame:
     """Each category-day mean against the category's previous observed day, on rounded means."""
-    daily = daily_category_avg(df)
-    w = Window.partitionBy("category").orderBy("snapshot_date")
-    return (
-        daily.withColumn("previous_avg_price", F.lag("avg_price").over(w))
-        .withColumn("pct_change", pct_change(F.col("avg_price"), F.col("previous_avg_price")))
-        .select("category", "snapshot_date", "avg_price", "previous_avg_price", "pct_change")
+    return with_day_change(daily_category_avg(df), "category").select(
+        "category", "snapshot_date", "avg_price", "previous_avg_price", "pct_change"
     )
 
 

@@ -15,6 +15,7 @@ from pricelens.functions.payload import is_json_object
 
 BLANK_LINE = "blank_line"
 BAD_JSON = "not_a_json_object"
+BROKEN_ARRAY = "not_a_json_array"
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -55,3 +56,30 @@ def raw_rows(lines: DataFrame, max_id: Column, loaded_at: str):
     )
     skipped = unique.where(F.col("problem").isNotNull()).select("run_id", "line_no", "line", "problem")
     return rows, skipped
+
+
+def snapshot_rows(entries: DataFrame, max_id: int, loaded_at: str) -> DataFrame:
+    """The entries of snapshot files as raw rows with their run and ordinal, and why an entry isn't loaded.
+
+    ``entries`` come from ``read_snapshot_files``. Every element of an array
+    file is a row; of a JSON Lines file, every line that is a JSON object. Ids
+    lie above ``max_id`` and increase with the ordinal within a file, since each
+    file gets the range after the files before it. A row with a ``problem`` is
+    not to be stored.
+    """
+    problem = F.when(F.col("line").isNull(), F.lit(BROKEN_ARRAY)).when(~F.col("array"), line_problem())
+    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = entries.groupBy("file").agg(F.max("ordinal").alias("size"))
+    ranges = ranges.select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
+    loaded_ts = F.lit(loaded_at).cast("timestamp_ntz")
+    return entries.join(ranges, "file").select(
+        "run_id",
+        "ordinal",
+        (F.lit(max_id) + F.col("offset") + F.col("ordinal")).cast("long").alias("id"),
+        F.get_json_object("line", "$.item_id").alias("item_id"),
+        F.col("line").alias("raw_json"),
+        loaded_ts.alias("scraped_at"),
+        F.to_date(loaded_ts).alias("load_date"),
+        "file",
+        problem.alias("problem"),
+    )

@@ -655,3 +655,100 @@ FROM p WHERE back_date IS NOT NULL
 """
 
 ALL["relist_price_changes"] = RELIST_PRICE_CHANGES_SQL
+
+LISTING_SURVIVAL_SQL = """
+WITH i AS (
+  SELECT item_id, min(snapshot_date) AS first, max(snapshot_date) AS last,
+         arg_min(struct_pack(c := category, b := price_bucket), struct_pack(d := snapshot_date, i := id)) AS g
+  FROM listing_history GROUP BY item_id),
+e AS (SELECT g.c AS category, g.b AS price_bucket, last - first AS days,
+             last < (SELECT max(snapshot_date) FROM listing_history) AS gone FROM i),
+r AS (SELECT a.category, a.price_bucket, a.days, count(*) FILTER (b.days >= a.days) AS at_risk,
+             count(*) FILTER (b.days = a.days AND b.gone) AS gone
+      FROM (SELECT DISTINCT category, price_bucket, days FROM e WHERE gone) a
+      JOIN e b ON a.category IS NOT DISTINCT FROM b.category AND a.price_bucket IS NOT DISTINCT FROM b.price_bucket
+      GROUP BY ALL)
+SELECT category, price_bucket, CAST(days AS INTEGER) AS days, at_risk, gone,
+       (SELECT product(1 - s.gone / s.at_risk) FROM r s
+        WHERE s.category IS NOT DISTINCT FROM r.category AND s.price_bucket IS NOT DISTINCT FROM r.price_bucket
+          AND s.days <= r.days) AS survival
+FROM r
+"""
+
+PRICE_SHIFT_DRIVERS_SQL = """
+WITH h AS (
+  SELECT DISTINCT ON (item_id, snapshot_date) item_id, snapshot_date, category, price
+  FROM listing_history ORDER BY item_id, snapshot_date, id),
+p AS (SELECT coalesce(category, chr(1)) AS g, category, item_id, snapshot_date AS t, price FROM h WHERE price IS NOT NULL),
+d AS (SELECT g, t, lag(t) OVER (PARTITION BY g ORDER BY t) AS s FROM (SELECT DISTINCT g, t FROM p)),
+b AS (SELECT d.g, d.t, d.s, n.price AS now, o.price AS before
+      FROM d JOIN p n ON n.g = d.g AND n.t = d.t LEFT JOIN p o ON o.g = d.g AND o.t = d.s AND o.item_id = n.item_id
+      WHERE d.s IS NOT NULL),
+o AS (SELECT g, t, count(*) AS n, avg(price::DOUBLE) AS m FROM p GROUP BY g, t)
+SELECT nullif(b.g, chr(1)) AS category, b.t AS snapshot_date, b.s AS previous_date, count(before) AS stayed_items,
+       count(*) - count(before) AS new_items, any_value(o.n) - count(before) AS gone_items,
+       avg(now::DOUBLE) - any_value(o.m) AS total_change,
+       avg(now::DOUBLE) FILTER (before IS NOT NULL) - avg(before::DOUBLE) AS repricing_effect,
+       avg(now::DOUBLE) - avg(now::DOUBLE) FILTER (before IS NOT NULL) AS new_effect,
+       avg(before::DOUBLE) - any_value(o.m) AS gone_effect
+FROM b JOIN o ON o.g = b.g AND o.t = b.s GROUP BY b.g, b.t, b.s
+"""
+
+PRICE_ELASTICITY_BY_BUCKET_SQL = f"""
+WITH d AS ({DAILY_PRICE_CHANGE_SQL}),
+m AS (SELECT category, snapshot_date AS t, pct_change::DOUBLE AS p,
+             lag(snapshot_date) OVER (PARTITION BY category ORDER BY snapshot_date) AS s FROM d),
+b AS (SELECT DISTINCT category, price_bucket FROM listing_history),
+c AS (SELECT b.category, b.price_bucket, m.p,
+        (SELECT count(*) FROM listing_history h WHERE h.category IS NOT DISTINCT FROM b.category
+           AND h.price_bucket IS NOT DISTINCT FROM b.price_bucket AND h.snapshot_date = m.t) AS now,
+        (SELECT count(*) FROM listing_history h WHERE h.category IS NOT DISTINCT FROM b.category
+           AND h.price_bucket IS NOT DISTINCT FROM b.price_bucket AND h.snapshot_date = m.s) AS before
+      FROM b LEFT JOIN m ON m.category IS NOT DISTINCT FROM b.category AND m.p IS NOT NULL)
+SELECT category, price_bucket, count(*) FILTER (p > 0) AS rises, count(*) FILTER (p < 0) AS falls,
+       avg(now - before) FILTER (p > 0) AS avg_change_on_rise, avg(now - before) FILTER (p < 0) AS avg_change_on_fall,
+       CASE WHEN count(DISTINCT p) FILTER (before > 0) > 1
+            THEN regr_slope(100.0::DOUBLE * (now - before) / before, p) FILTER (before > 0) END AS elasticity
+FROM c GROUP BY category, price_bucket
+"""
+
+COMPARABLE_LISTING_PRICES_SQL = """
+WITH i AS (
+  SELECT DISTINCT ON (item_id) item_id, category, price,
+         list_distinct(list_transform(regexp_extract_all(listing_title, '[\\p{L}\\p{N}]+'), lambda w: lower(w))) AS words
+  FROM listing_history WHERE snapshot_date = (SELECT max(snapshot_date) FROM listing_history) ORDER BY item_id, id)
+SELECT a.item_id, a.category, a.price, count(b.price) AS comparables,
+       CASE WHEN a.price IS NOT NULL THEN count(*) FILTER (b.price < a.price) END AS cheaper,
+       median(b.price::DOUBLE) AS median_price
+FROM i a LEFT JOIN i b ON a.item_id <> b.item_id AND a.category IS NOT DISTINCT FROM b.category AND len(b.words) > 0
+  AND 3 * len(list_intersect(a.words, b.words)) >= len(a.words) + len(b.words)
+GROUP BY a.item_id, a.category, a.price
+"""
+
+_COMPARED = ["category", "condition", "item_creation_date", "listing_title", "price", "price_bucket", "seller_location",
+             "shipping_cost", "total_price"]
+_DIFFERING = ", ".join(f"CASE WHEN s.{c} IS DISTINCT FROM r.{c} THEN '{c}' END" for c in _COMPARED)
+
+REPLAY_PREVIEW_SQL = f"""
+WITH s AS (SELECT DISTINCT ON (item_id, snapshot_date) * FROM listing_history ORDER BY item_id, snapshot_date, id),
+r AS ({CLEAN_LISTINGS_SQL}),
+b AS (SELECT coalesce(s.item_id, r.item_id) AS item_id, coalesce(s.snapshot_date, r.snapshot_date) AS snapshot_date,
+             s.id AS stored_id, r.id AS rebuilt_id, s.price AS stored_price, r.price AS rebuilt_price,
+             list_filter([{_DIFFERING}], lambda c: c IS NOT NULL) AS changed
+      FROM s FULL JOIN r ON s.item_id = r.item_id AND s.snapshot_date = r.snapshot_date)
+SELECT item_id, snapshot_date,
+       CASE WHEN stored_id IS NULL THEN 'added' WHEN rebuilt_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN stored_id IS NULL OR rebuilt_id IS NULL THEN [] ELSE changed END AS changed_columns,
+       stored_price, rebuilt_price
+FROM b WHERE stored_id IS NULL OR rebuilt_id IS NULL OR len(changed) > 0
+"""
+
+ALL.update(
+    {
+        "listing_survival": LISTING_SURVIVAL_SQL,
+        "price_shift_drivers": PRICE_SHIFT_DRIVERS_SQL,
+        "price_elasticity_by_bucket": PRICE_ELASTICITY_BY_BUCKET_SQL,
+        "comparable_listing_prices": COMPARABLE_LISTING_PRICES_SQL,
+        "replay_preview": REPLAY_PREVIEW_SQL,
+    }
+)

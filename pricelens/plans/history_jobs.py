@@ -6,7 +6,7 @@ folder, and returns the operator's DataFrame with the documented columns.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.operators import analytics, distribution, history, measures, model
+from pricelens.operators import analytics, comparables, distribution, history, lifetimes, measures, model, moves, premiums
 from pricelens.sources.tables import read_table
 
 
@@ -224,3 +224,23 @@ def category_share_trend(spark, base_dir):
 
 def relist_price_changes(spark, base_dir):
     return history.relist_price_changes(_history(spark, base_dir))
+
+
+def comparable_listing_prices(spark, base_dir):
+    return comparables.comparable_listing_prices(_history(spark, base_dir))
+
+
+def attribute_price_premiums(spark, base_dir):
+    return premiums.attribute_price_premiums(_history(spark, base_dir))
+
+
+def listing_survival(spark, base_dir):
+    return lifetimes.listing_survival(_history(spark, base_dir))
+
+
+def price_elasticity_by_bucket(spark, base_dir):
+    return moves.price_elasticity_by_bucket(_history(spark, base_dir))
+
+
+def price_shift_drivers(spark, base_dir):
+    return moves.price_shift_drivers(_history(spark, base_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pricelens.operators import ingest, loading
 from pricelens.plans import load
 from pricelens.schemas import CATEGORIES, HISTORY_COLUMNS, LISTING_HISTORY, RAW_LISTINGS, SEARCH_PAGES, STAGED_LINES
-from pricelens.sources.staged import read_staged_array, read_staged_lines, write_staged_lines
+from pricelens.sources.staged import read_staged_lines, write_staged_lines
 
 T0 = datetime.datetime(2026, 11, 23, 8, 0, 0)
 
@@ -210,14 +210,42 @@ def test_load_raw_appends_with_new_ids(spark, scratch):
     assert [c for c in load.read_clean(spark, os.path.join(scratch, "none")).columns] == HISTORY_COLUMNS
 
 
-def test_staged_json_array_file(spark, scratch):
-    # A made-up snapshot file holding one pretty-printed JSON array of records.
-    path = os.path.join(scratch, "snapshot.json")
-    with open(path, "w", encoding="utf-8") as fh:
-        json.dump([{"item_id": "A", "extra": 1}, {"item_id": "B", "price": None}], fh, indent=2)
-    rows = read_staged_array(spark, path).orderBy("line_no").collect()
-    assert [json.loads(r.line) for r in rows] == [{"item_id": "A", "extra": 1}, {"item_id": "B", "price": None}]
-    assert [r.line_no for r in rows] == [1, 2]
+def test_snapshot_files_load_whole_arrays_and_lines(spark, scratch):
+    # Made-up snapshot files: two arrays, one of them cut off, one with text behind it, and JSON Lines.
+    files = {
+        "007.json": json.dumps([{"item_id": " A ", "extra": {"n": [1, None]}}, {"item_id": "B", "price": None}, {"item_id": "B"}], indent=2),
+        "cut.json": '[{"item_id": "C"}, {"item_id"',
+        "more.json": '[{"item_id": "D"}] junk',
+        "none.json": "[]",
+        "x y+z.json": '[null, "text", 1.50, {"price": 2}]',
+    }
+    for name, text in files.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    lines = [("7", 1, '{"item_id": "E"}'), ("7", 2, "["), ("7", 3, '{"item_id": null}')]
+    write_staged_lines(spark.createDataFrame(lines, STAGED_LINES), os.path.join(scratch, "staged"))
+    raw = os.path.join(scratch, "raw.parquet")
+    old = [(41, "old", "{}", T0, T0.date())]
+    spark.createDataFrame(old, RAW_LISTINGS).write.partitionBy("load_date").parquet(raw)
+    for name in ("staged", *files):
+        path = os.path.join(scratch, name)
+        result = load.load_snapshot_files(spark, path, raw, "2026-11-23 09:00:00", os.path.join(scratch, "not_loaded"))
+        got = [(r.run_id, r.ordinal, r.item_id, json.loads(r.raw_json)) for r in result.rows.orderBy("id").collect()]
+        if name == "staged":
+            want = [("7", 1, "E", {"item_id": "E"}), ("7", 3, None, {"item_id": None})]
+        elif name in ("cut.json", "more.json"):
+            want = []
+            assert result.counts["files_not_loaded"] == 1
+        else:
+            elements = enumerate(json.loads(files[name]), 1)
+            want = [(name[:-5], n, e.get("item_id") if isinstance(e, dict) else None, e) for n, e in elements]
+        assert got == want
+        assert result.counts["records_read"] == result.counts["rows_appended"] == len(want)
+    stored = load.read_raw(spark, raw)
+    assert stored.count() == stored.select("id").distinct().count() == 1 + 2 + 3 + 4
+    assert stored.agg(F.min("id")).first()[0] == 41
+    problems = spark.read.parquet(os.path.join(scratch, "not_loaded")).groupBy("problem").count().collect()
+    assert {tuple(r) for r in problems} == {("not_a_json_array", 2), ("not_a_json_object", 1)}
 
 
 def test_daily_refresh_inserts_exactly_the_new_valid_items(spark, scratch):

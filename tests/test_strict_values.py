@@ -19,6 +19,9 @@ from pricelens.operators.model import price_suggestion_model
         ('{"a":1}}', False),
         ('{"a":1} junk}', False),
         ('{"a":1},{"b":2}', False),
+        ('{"a":1},"end"]', False),
+        ('{"a":1}],["end"', False),
+        ('"{"', False),
         ("{'a':1}", False),
         ("[1]", False),
         ("", False),
