@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import decontamination, language_model, main_text, near_duplicates, packing, personal_data, quality, secrets, sharding, spans
+from pricelens.llm import decontamination, language_model, main_text, near_duplicates, packing, personal_data, quality, secrets, sharding, spans, top_products, vector_codes
 from pricelens.sources.tables import read_table, spread
 
 
@@ -61,3 +61,13 @@ def personal_data_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document, counts of personal data by kind and where all of it lies."""
     found = personal_data.personal_data_spans(read_documents(spark, base_dir).select("doc_id", "text"))
     return found.select("doc_id", *spans.digest(found["spans"], personal_data.KINDS))
+
+
+def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each vector as eight codebook entries, with the error that this makes."""
+    return vector_codes.vector_codes(read_table(spark, base_dir, "embeddings"))
+
+
+def most_similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For one in a hundred vectors, the ten others with the highest inner product."""
+    return top_products.top_products(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0)
