@@ -6,7 +6,7 @@ folder, and returns the operator's DataFrame with the documented columns.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.operators import analytics, comparables, distribution, history, lifetimes, measures, model, moves, premiums
+from pricelens.operators import analytics, comparables, cube, distribution, history, lifetimes, measures, model, moves, premiums
 from pricelens.sources.tables import read_table
 
 
@@ -244,3 +244,7 @@ def price_elasticity_by_bucket(spark, base_dir):
 
 def price_shift_drivers(spark, base_dir):
     return moves.price_shift_drivers(_history(spark, base_dir))
+
+
+def measure_cube(spark, base_dir):
+    return cube.measure_cube(_history(spark, base_dir))

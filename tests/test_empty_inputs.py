@@ -4,7 +4,7 @@ import inspect
 
 import pytest
 
-from pricelens.operators import analytics, comparables, distribution, history, lifetimes, measures, model, moves, premiums
+from pricelens.operators import analytics, comparables, cube, distribution, history, lifetimes, measures, model, moves, premiums
 from pricelens.schemas import LISTING_HISTORY
 
 SINGLE_ROW = {"free_shipping_rate", "new_condition_rate", "high_bucket_rate", "price_spread", "market_overview",
@@ -12,7 +12,7 @@ SINGLE_ROW = {"free_shipping_rate", "new_condition_rate", "high_bucket_rate", "p
 
 
 def _operators():
-    for mod in (analytics, measures, history, distribution, model, comparables, lifetimes, moves, premiums):
+    for mod in (analytics, measures, history, distribution, model, comparables, cube, lifetimes, moves, premiums):
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == mod.__name__ and not name.startswith("_") and params[:1] == ["df"]:

@@ -11,7 +11,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from pricelens.operators import comparables, lifetimes, moves, premiums, quality
+from pricelens.operators import comparables, cube, lifetimes, moves, premiums, quality
 from pricelens.plans import load
 from pricelens.schemas import LISTING_HISTORY
 from pricelens.sources.tables import read_table
@@ -138,3 +138,67 @@ def test_preview_is_empty_after_a_replay(spark, data_root, scratch):
     load.replay_snapshots(spark, raw_table, clean_table, *days, "2026-11-23 10:00:00")
     assert before > 0 and preview(*days).count() == 0
     assert preview().count() == others - before
+
+
+def cube_by_hand(rows):
+    groups = defaultdict(list)
+    for r in rows:
+        for chosen in itertools.product([False, True], repeat=5):
+            groups[tuple((c, r[c]) for c, used in zip(cube.FILTERS, chosen, strict=True) if used)].append(r)
+
+    def mean(members):
+        prices = [r.price for r in members if r.price is not None]
+        return float(sum(prices)) / len(prices) if prices else None
+
+    def leading(members, column, measure):
+        parts = defaultdict(list)
+        for r in members:
+            parts[r[column]].append(r)
+        sizes = {value: measure(part) for value, part in parts.items() if measure(part) is not None}
+        return sorted((v for v in sizes if math.isclose(sizes[v], max(sizes.values()), rel_tol=1e-13)), key=lambda v: (v is None, v or ""))
+
+    out = {}
+    for chosen, members in groups.items():
+        latest = max(r.snapshot_date for r in members)
+        others = tuple(pair for pair in chosen if pair[0] != "snapshot_date")
+        before = latest - datetime.timedelta(1)
+        same = groups.get(others, [])
+        now, earlier = mean([r for r in members if r.snapshot_date == latest]), mean([r for r in same if r.snapshot_date == before])
+        prices = [r.price for r in members if r.price is not None]
+        locations = leading(members, "seller_location", len)
+        n = len(members)
+        out[",".join(c for c, _ in chosen), *(dict(chosen).get(c) for c in cube.FILTERS)] = (
+            n,
+            len({r.item_id for r in members}),
+            mean(members),
+            max(prices) - min(prices) if prices else None,
+            sum(r.shipping_cost is None or r.shipping_cost == 0 for r in members) / n,
+            sum(r.condition == "New" for r in members) / n,
+            sum(r.price_bucket == "High" for r in members) / n,
+            (now - earlier) / earlier if now is not None and earlier else None,
+            leading(members, "category", mean),
+            locations,
+            sum(r.seller_location in locations for r in members) / n,
+        )
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_cube_holds_every_measure_under_every_filter(spark, data_root, folder):
+    history = read_table(spark, f"{data_root}/{folder}", "listing_history")
+    odd = listings(spark, [
+        {"item_id": "p", "category": None, "price": None, "seller_location": None},
+        {"item_id": "q", "category": None, "price": 0, "seller_location": None, "snapshot_date": DAY + datetime.timedelta(1)},
+        {"item_id": "r", "category": "only here", "price": 0, "condition": "New", "snapshot_date": DAY + datetime.timedelta(2)},
+    ])
+    rows = history.unionByName(odd)
+    want = cube_by_hand(rows.collect())
+    got = {tuple(r)[:6]: tuple(r)[6:] for r in cube.measure_cube(rows).collect()}
+    assert got.keys() == want.keys()
+    for key, values in want.items():
+        assert got[key][1] == pytest.approx(values[1], rel=0.05)
+        for mine, right in zip(got[key], values, strict=True):
+            if isinstance(right, float):
+                assert mine == pytest.approx(right, rel=1e-9, abs=1e-12), key
+            elif right is not values[1]:
+                assert mine == right, key

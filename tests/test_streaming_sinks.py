@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricelens.plans import load
 from pricelens.schemas import CATEGORIES, RAW_LISTINGS, SEARCH_PAGES, STAGED_LINES
 from pricelens.sources.staged import read_staged_lines
-from pricelens.streaming import category_stats, extract, incremental, raw_append
+from pricelens.streaming import category_stats, extract, incremental, price_changes, raw_append
 
 
 def _raw(rid, item, day, price="10.00", load_day="2026-10-02"):
@@ -180,3 +180,22 @@ def test_a_failed_copy_fetched_earlier_but_landed_later_clears_the_run(spark, sc
     assert batch(1, _page("007", 0, [], status=500), _page("8", 1, ["C"])) == [("8", 1, "B"), ("8", 2, "C"), ("8", 3, "D")]
     lines = {(r.run_id, r.line_no): r.line for r in read_staged_lines(spark, staged).collect()}
     assert sorted(lines) == [("007", 1), ("8", 1), ("8", 2), ("8", 3)] and lines["007", 1] == ""
+
+
+def test_price_changes_are_corrected_by_late_rows(spark, scratch):
+    raw, changes, checkpoint = (os.path.join(scratch, n) for n in ("raw", "changes", "checkpoint"))
+
+    def land(*rows):
+        spark.createDataFrame(list(rows), RAW_LISTINGS).coalesce(1).write.mode("append").partitionBy("load_date").parquet(raw)
+        price_changes.streaming_price_changes(spark, raw, changes, checkpoint).awaitTermination()
+        found = price_changes.read_price_changes(spark, changes).orderBy("item_id", "snapshot_date").collect()
+        return [(r.item_id, r.snapshot_date.day, r.previous_date.day, str(r.change), str(r.pct_change)) for r in found]
+
+    first = land(_raw(10, "A", "2026-10-01"), _raw(11, "A", "2026-10-05", "15.00"), _raw(12, "B", "2026-10-01"), _raw(13, "B", "2026-10-02", "bad"))
+    assert first == [("A", 5, 1, "5.00", "50.00")]
+    # A day between the two changes what the later one is compared with; nothing else is touched.
+    assert land(_raw(20, "A", "2026-10-03", "12.00")) == [("A", 3, 1, "2.00", "20.00"), ("A", 5, 3, "3.00", "25.00")]
+    # A lower id takes the place of day 5's row and withdraws its change; a higher id alters nothing.
+    assert land(_raw(5, "A", "2026-10-05", "12.00"), _raw(30, "A", "2026-10-01", "99.00")) == [("A", 3, 1, "2.00", "20.00")]
+    reports = spark.read.parquet(changes).groupBy("revision").count().collect()
+    assert {tuple(r) for r in reports} == {(1, 1), (2, 2), (3, 1)}
