@@ -68,8 +68,11 @@ def validate(raw: DataFrame) -> DataFrame:
     return decode_raw(raw).withColumn("reason", rejection_reason())
 
 
-def derive_columns(decoded: DataFrame) -> DataFrame:
-    """Typed clean columns from a decoded row; ``id`` is the raw row's id. A total too large for its type is null."""
+def derive_columns(decoded: DataFrame, *more: Column) -> DataFrame:
+    """Typed clean columns from a decoded row, and ``more``; ``id`` is the raw row's id.
+
+    A total too large for its type is null.
+    """
     rec = F.col("rec")
     price = parse_money(rec["price"])
     shipping = F.coalesce(parse_money(rec["shipping_cost"]), F.lit(0).cast(MONEY))
@@ -86,6 +89,7 @@ def derive_columns(decoded: DataFrame) -> DataFrame:
         leading_date(rec["item_creation_date"]).alias("item_creation_date"),
         strict_date(rec["snapshot_date"]).alias("snapshot_date"),
         price_bucket(price).alias("price_bucket"),
+        *more,
     )
 
 

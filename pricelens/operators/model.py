@@ -5,7 +5,7 @@ grouped aggregates that combine on the map side:
 
 1. the item's own most recent earlier price, when it was seen before;
 2. else the median earlier price of listings with the same category and
-   condition, from a mergeable quantile sketch;
+   condition;
 3. else the category's median, then the market's median.
 
 Listings recur day after day, mostly at an unchanged price, so the item's own
@@ -27,7 +27,7 @@ def price_suggestion_model(df: DataFrame) -> DataFrame:
     train = df.where((F.col("snapshot_date") < latest) & F.col("price").isNotNull())
     target = df.where(F.col("snapshot_date") == latest).select("item_id", "snapshot_date", "category", "condition")
 
-    own = train.groupBy("item_id").agg(F.max_by(F.col("price").cast("double"), "snapshot_date").alias("own_last"))
+    own = train.groupBy("item_id").agg(F.max_by(F.col("price").cast("double"), F.struct("snapshot_date", -F.col("id"))).alias("own_last"))
     # Group keys travel as structs, so null categories and conditions match too.
     by_cat_cond = train.groupBy(F.struct("category", "condition").alias("_cc")).agg(
         _median("price").alias("cat_cond_median")

@@ -11,6 +11,8 @@ across a tile boundary do, and their rows are ordered in ranges of item ids.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelens.session import reliable_checkpoint
+
 
 def group_key(group_cols) -> Column:
     """One struct column standing for the group; equal structs match in joins even with null fields."""
@@ -79,7 +81,8 @@ def row_tiles(df: DataFrame, group_cols, tiles: int, price_col: str = "price", o
     rows = df.withColumn("_at", F.struct(*group_cols, price_col))
     whole = rows.join(spans.where("first_tile = last_tile"), "_at").select(*df.columns, F.col("first_tile").alias("tile"))
 
-    split = rows.join(spans.where("first_tile < last_tile"), "_at")
+    # All further steps read the rows at the few prices across a boundary, so these are set aside once.
+    split = reliable_checkpoint(rows.join(spans.where("first_tile < last_tile"), "_at"))
     hashed = F.struct(F.xxhash64(first).alias("h"), F.col(first).alias("cut"))
     cuts = (
         split.where(F.col(first).isNotNull())

@@ -4,6 +4,7 @@ import datetime
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricelens.operators import ingest, loading
@@ -274,3 +275,24 @@ def test_daily_refresh_inserts_exactly_the_new_valid_items(spark, scratch):
     again = refresh()
     assert again.rows.count() == 0 and again.counts["read"] == 5
     assert load.read_clean(spark, clean).count() == 3
+
+
+def test_a_replay_stopped_midway_is_finished_by_the_next(spark, scratch, monkeypatch):
+    raw, clean = os.path.join(scratch, "raw"), os.path.join(scratch, "clean")
+    records = [{"item_id": "A", "price": "5", "snapshot_date": f"2026-10-0{day}"} for day in (1, 2, 3)]
+    rows = [(n, "A", json.dumps(r), T0, T0.date()) for n, r in enumerate(records, 1)]
+    spark.createDataFrame(rows, RAW_LISTINGS).write.partitionBy("load_date").parquet(raw)
+    stored = [_history_row(900 + day, "A", f"2026-10-0{day}") for day in (1, 2, 3)]
+    spark.createDataFrame(stored, LISTING_HISTORY).write.partitionBy("snapshot_date").parquet(clean)
+    in_place = load.put_in_place
+
+    def stops(spark, folder, table):
+        load.clear_partition(spark, table, "snapshot_date", "2026-10-01", LISTING_HISTORY)
+        raise RuntimeError("stopped after a stored day was removed")
+
+    monkeypatch.setattr(load, "put_in_place", stops)
+    with pytest.raises(RuntimeError):
+        load.replay_snapshots(spark, raw, clean, "2026-10-01", "2026-10-02", "2026-11-01 00:00:00")
+    monkeypatch.setattr(load, "put_in_place", in_place)
+    load.replay_snapshots(spark, raw, clean, "2026-10-03", "2026-10-03", "2026-11-02 00:00:00")
+    assert sorted((r.id, r.snapshot_date.day) for r in load.read_clean(spark, clean).collect()) == [(1, 1), (2, 2), (3, 3)]

@@ -53,7 +53,7 @@ def test_constant_shipping_has_no_correlation(spark):
 
 def test_suggestions_do_not_depend_on_partitions(spark):
     df = spark.range(20_000).selectExpr(
-        "concat('i', id) item_id", "date_add(date'2026-09-01', cast(id % 9 as int)) snapshot_date", "'a' category",
+        "id", "concat('i', id % 9000) item_id", "date_add(date'2026-09-01', cast(id % 9 as int)) snapshot_date", "'a' category",
         "'New' condition", "cast((id * 7919) % 100003 / 100 as decimal(18,2)) price",
     )
     found = [sorted(map(tuple, price_suggestion_model(df.repartition(n)).distinct().collect())) for n in (1, 6)]
