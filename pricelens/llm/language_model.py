@@ -17,10 +17,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +47,7 @@ END, START = np.uint64(0x8F1BBCDCBFA53E0B), np.uint64(0x6C62272E07BB0142)
 
 COUNTS = "bucket int, words binary, word_counts binary, pairs binary, pair_counts binary"
 TABLES = "bucket int, words binary, word_counts binary, filter binary"
-QUESTIONS = "run string, bucket int, words binary, pairs binary, texts binary"
+QUESTIONS = "run string, bucket int, words binary, pairs binary, word_counts binary, filter binary, texts binary"
 ANSWERS = "run string, bucket int, word_counts binary, word_steps binary, pair_steps binary, texts binary"
 
 
@@ -213,11 +213,12 @@ class Filter:
 
 @dataclass(frozen=True)
 class Totals:
-    """Tokens and distinct ones of the training texts, and the bytes of the model."""
+    """Tokens and distinct ones of the training texts, the bytes of the model, and how often it takes an unseen entry for one seen."""
 
     tokens: int
     words: int
     size: int
+    false_hits: float
 
 
 def exact_counts(words: np.ndarray, counts: np.ndarray, asked: np.ndarray) -> np.ndarray:
@@ -234,13 +235,16 @@ def probabilities(
     """Tokens, known tokens, base score and score of each text.
 
     ``exact`` holds the exact count of each token; ``word``, ``before`` and ``pair``
-    hold the filter's counts of the token, its context and both together.
+    hold the filter's counts of the token, its context and both together. Among
+    all words that could follow a context, some count as seen by mistake; the
+    context's count is raised by their expected number, so that the
+    probabilities of all words still add up to about 1.
     """
     smoothed = totals.tokens + 0.5 * (totals.words + 1)
     n_tokens, begins = np.diff(first), first[:-1]
     known = np.add.reduceat((exact > 0).astype(np.int64), begins)
     base = np.add.reduceat(np.log10(exact + 0.5), begins) - n_tokens * np.log10(smoothed)
-    alone, after = (word + 0.5) / smoothed, pair / np.maximum(np.maximum(before, pair), 1)
+    alone, after = (word + 0.5) / smoothed, pair / np.maximum(np.maximum(before, pair) + totals.false_hits * totals.words, 1)
     each = np.stack([np.add.reduceat(np.log10((1 - w) * alone + w * after), begins) for w in WEIGHTS])
     best = each.max(0)
     return [n_tokens, known, base, best + np.log10(np.mean(10 ** (each - best), axis=0))]
@@ -253,21 +257,24 @@ def fit_model(training: DataFrame) -> tuple[DataFrame, int, Totals]:
     parts = training.select("text").mapInArrow(lambda batches: _count(buckets, batches), COUNTS)
     tables = reliable_checkpoint(parts.repartition(buckets, "bucket").mapInArrow(_merge, TABLES))
     size = F.sum(F.octet_length("words") + F.octet_length("word_counts") + F.octet_length("filter"))
-    sums = tables.select("words", "word_counts").mapInArrow(_totals, "tokens long, words long").groupBy().sum().first()
-    return tables, buckets, Totals(sums[0] or 0, sums[1] or 0, tables.agg(size).first()[0] or 0)
+    sums = tables.mapInArrow(_totals, "tokens long, words long, numbers long, hits double").groupBy().sum().first()
+    return tables, buckets, Totals(sums[0] or 0, sums[1] or 0, tables.agg(size).first()[0] or 0, (sums[3] or 0) / max(sums[2] or 0, 1))
 
 
 def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many tokens and distinct ones each bucket holds; the mark of a text's start is none."""
+    """Per bucket its tokens and distinct ones, the numbers of its filter, and how many of these an unseen entry would match.
+
+    The mark of a text's start is no token.
+    """
     for batch in batches:
-        rows = [
-            (int(count[word != START].sum()), int((word != START).sum()))
-            for word, count in (
-                (np.frombuffer(w, np.uint64), np.frombuffer(c, np.int64))
-                for w, c in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
-            )
-        ]
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], names=["tokens", "words"])
+        rows = []
+        for _, *blobs in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            word, count, numbers = (np.frombuffer(blob, kind) for blob, kind in zip(blobs, (np.uint64, np.int64, np.uint64), strict=True))
+            hits = float(((np.bitwise_count(numbers) / 64) ** _MARKS).sum())
+            rows.append((int(count[word != START].sum()), int((word != START).sum()), len(numbers), hits))
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64()]
+        columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
+        yield pa.RecordBatch.from_arrays(columns, names=["tokens", "words", "numbers", "hits"])
 
 
 def _by_broadcast(rows: DataFrame, tables: DataFrame, buckets: int, totals: Totals, schema: str) -> DataFrame:
@@ -320,32 +327,41 @@ class Asked:
 
 
 def _ask(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each run of texts, a row with the texts and a row for each bucket with what is asked of it."""
-    schema = pa.schema([("run", pa.string()), ("bucket", pa.int32()), *((n, pa.binary()) for n in ("words", "pairs", "texts"))])
+    """For each run of texts, a row with the texts and a row for each bucket with what is asked of it.
+
+    A run is named by its place, so a task that runs again gives the same rows.
+    """
+    names = [part.split()[0] for part in QUESTIONS.split(", ")]
+    schema = pa.schema(zip(names, [pa.string(), pa.int32(), *[pa.binary()] * 5], strict=True))
+    task, number = TaskContext.get().partitionId(), 0
     for whole in batches:
         for batch in slices(whole, "text", ASKED_BYTES):
             word, before, _ = tokens(batch.column("text"))
             words, pairs = Asked.of(np.concatenate([word, before]), buckets), Asked.of(pair_hashes(before, word), buckets)
-            run, sink = uuid4().hex, pa.BufferOutputStream()
+            sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
                 stream.write_batch(batch)
-            rows = [(run, None, None, None, sink.getvalue().to_pybytes())]
+            run, number = f"{task}-{number}", number + 1
+            rows = [(run, (task + number) % buckets, *[None] * 4, sink.getvalue().to_pybytes())]
             for b in range(buckets):
                 w, p = (x.hashes[x.cuts[b] : x.cuts[b + 1]] for x in (words, pairs))
                 if len(w) or len(p):
-                    rows.append((run, b, w.tobytes(), packed(p), None))
+                    rows.append((run, b, w.tobytes(), packed(p), *[None] * 3))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Looks up what is asked of each bucket; the bucket's part of the model comes before its questions."""
+    """Looks up what is asked of each bucket and hands the texts on; the bucket's part of the model comes first."""
     kinds = [pa.string(), pa.int32(), *[pa.binary()] * 4]
     names = [part.split()[0] for part in ANSWERS.split(", ")]
     bucket, words, counts, part = None, np.zeros(0, np.uint64), np.zeros(0, np.int64), Filter(np.zeros(1, np.uint64), np.array([0, 1]))
     nothing = words, counts, part
     for batch in batches:
         for row in range(batch.num_rows):
-            run, b, asked, pairs, word_counts, numbers = (c[row].as_py() for c in batch.columns)
+            run, b, asked, pairs, word_counts, numbers, texts = (c[row].as_py() for c in batch.columns)
+            if texts is not None:
+                yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip((run, b, *[None] * 3, texts), kinds, strict=True)], names=names)
+                continue
             if b != bucket:
                 bucket, (words, counts, part) = b, nothing
             if run is None:
@@ -361,15 +377,12 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _by_buckets(rows: DataFrame, tables: DataFrame, buckets: int, totals: Totals, schema: str) -> DataFrame:
     """Scores the texts with the model left in its buckets."""
-    questions = reliable_checkpoint(rows.mapInArrow(lambda batches: _ask(buckets, batches), QUESTIONS))
-    parts = tables.selectExpr("string(null) as run", "bucket", "words", "binary(null) as pairs", "word_counts", "filter")
-    asked = questions.where("bucket is not null").selectExpr(
-        "run", "bucket", "words", "pairs", "binary(null) as word_counts", "binary(null) as filter"
-    )
-    met = parts.union(asked).repartition(buckets, "bucket").sortWithinPartitions("bucket", F.col("run").asc_nulls_first())
-    texts = questions.where("bucket is null").selectExpr(
-        "run", "bucket", "binary(null) as word_counts", "binary(null) as word_steps", "binary(null) as pair_steps", "texts"
+    # Rows in a fixed order, so that a task that runs again cuts its texts into the same runs.
+    questions = rows.sortWithinPartitions("doc_id", "text").mapInArrow(lambda batches: _ask(buckets, batches), QUESTIONS)
+    parts = tables.selectExpr(
+        "string(null) as run", "bucket", "words", "binary(null) as pairs", "word_counts", "filter", "binary(null) as texts"
     )
+    met = parts.union(questions).repartition(buckets, "bucket").sortWithinPartitions("bucket", F.col("run").asc_nulls_first())
 
     def compute(table: pa.Table) -> pa.Table:
         answers = sorted((r for r in table.to_pylist() if r["texts"] is None), key=lambda r: r["bucket"])
@@ -386,7 +399,7 @@ def _by_buckets(rows: DataFrame, tables: DataFrame, buckets: int, totals: Totals
         values = probabilities(totals, first, exact[words.places[:size]], held[:size], held[size:], pair)
         return pa.Table.from_batches([_scored(batch, values)])
 
-    return texts.union(met.mapInArrow(_answer, ANSWERS)).groupBy("run").applyInArrow(compute, schema)
+    return met.mapInArrow(_answer, ANSWERS).groupBy("run").applyInArrow(compute, schema)
 
 
 def score_texts(documents: DataFrame, training: Column) -> DataFrame:
