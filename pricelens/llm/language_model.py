@@ -7,9 +7,9 @@ after step until one is absent. False positives can only raise a count, seldom
 by more than a step.
 
 The filter grows with its entries, so they are as exact in a large corpus as in
-a small one. Workers get a small model by broadcast. A large one stays in its
-buckets: each run of texts sends its distinct words and pairs there, and the
-counts come back to it.
+a small one. It is never gathered in one place, since it may outgrow a worker:
+each run of texts sends its distinct words and pairs to the filter's buckets,
+and the counts come back to it.
 """
 
 from __future__ import annotations
@@ -27,8 +27,6 @@ from pyspark.sql import functions as F
 from pricelens.llm.words import mix, slices, word_hashes
 from pricelens.session import reliable_checkpoint
 
-#: The largest model, filter and exact word counts together, that is gathered and broadcast; this takes several times its size.
-BROADCAST_BYTES = 64 << 20
 #: Bits of the filter for each entry.
 ENTRY_BITS = 14
 _MARKS = 5
@@ -37,7 +35,7 @@ SCALE = np.unique(np.ceil(1.1 ** np.arange(400)))
 #: How much the word before may count. Each text is scored under all of these weights, which are equally likely.
 WEIGHTS = (0.0, 0.01, 0.1, 0.4, 0.8)
 #: Bytes of text whose words and pairs are sent to the buckets together.
-ASKED_BYTES = 8 << 20
+ASKED_BYTES = 12 << 20
 #: Bytes of training text for each bucket of the count.
 BUCKET_BYTES = 128 << 20
 #: Words that a task gathers before it sends their counts on.
@@ -96,6 +94,16 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint32).ravel(), dtype=np.uint32)
 
 
+def squeezed(numbers: np.ndarray) -> bytes:
+    """The bytes of an array, compressed."""
+    return numbers.nbytes.to_bytes(8, "little") + pa.compress(numbers.tobytes(), "zstd", asbytes=True)
+
+
+def spread_out(data: bytes, kind: type) -> np.ndarray:
+    """The array that ``squeezed`` was given."""
+    return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True), kind)
+
+
 def counted(values: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct values in order, and how often each occurs."""
     order = np.argsort(values, kind="stable") if counts is not None else None
@@ -213,11 +221,10 @@ class Filter:
 
 @dataclass(frozen=True)
 class Totals:
-    """Tokens and distinct ones of the training texts, the bytes of the model, and how often it takes an unseen entry for one seen."""
+    """Tokens and distinct ones of the training texts, and how often the model takes an unseen entry for one seen."""
 
     tokens: int
     words: int
-    size: int
     false_hits: float
 
 
@@ -255,10 +262,9 @@ def fit_model(training: DataFrame) -> tuple[DataFrame, int, Totals]:
     total = training.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(2 * training.sparkSession.sparkContext.defaultParallelism, ceil(total / BUCKET_BYTES))
     parts = training.select("text").mapInArrow(lambda batches: _count(buckets, batches), COUNTS)
-    tables = reliable_checkpoint(parts.repartition(buckets, "bucket").mapInArrow(_merge, TABLES))
-    size = F.sum(F.octet_length("words") + F.octet_length("word_counts") + F.octet_length("filter"))
+    tables = reliable_checkpoint(parts.repartitionById(buckets, F.col("bucket")).mapInArrow(_merge, TABLES))
     sums = tables.mapInArrow(_totals, "tokens long, words long, numbers long, hits double").groupBy().sum().first()
-    return tables, buckets, Totals(sums[0] or 0, sums[1] or 0, tables.agg(size).first()[0] or 0, (sums[3] or 0) / max(sums[2] or 0, 1))
+    return tables, buckets, Totals(sums[0] or 0, sums[1] or 0, (sums[3] or 0) / max(sums[2] or 0, 1))
 
 
 def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,33 +283,6 @@ def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, names=["tokens", "words", "numbers", "hits"])
 
 
-def _by_broadcast(rows: DataFrame, tables: DataFrame, buckets: int, totals: Totals, schema: str) -> DataFrame:
-    """Scores the texts with the whole model on each worker."""
-    filters, words, counts = [np.zeros(1, np.uint64)] * buckets, [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for row in tables.toLocalIterator():
-        filters[row["bucket"]] = np.frombuffer(row["filter"], np.uint64)
-        words.append(np.frombuffer(row["words"], np.uint64))
-        counts.append(np.frombuffer(row["word_counts"], np.int64))
-    begins = np.concatenate([[0], np.cumsum([len(f) for f in filters])])
-    joined = np.concatenate(words)
-    order = np.argsort(joined)
-    context = rows.sparkSession.sparkContext
-    known = context.broadcast((joined[order], np.concatenate(counts)[order]))
-    shared = context.broadcast(Filter(np.concatenate(filters), begins))
-
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in slices(whole, "text"):
-                word, before, first = tokens(batch.column("text"))
-                distinct, places = np.unique(np.concatenate([word, before]), return_inverse=True)
-                exact = exact_counts(*known.value, distinct)[places[: len(word)]]
-                held = count_at(shared.value.steps(distinct))[places]
-                pair = count_at(shared.value.steps(pair_hashes(before, word), pairs=True))
-                yield _scored(batch, probabilities(totals, first, exact, held[: len(word)], held[len(word) :], pair))
-
-    return rows.mapInArrow(compute, schema)
-
-
 def _scored(batch: pa.RecordBatch, values: list[np.ndarray]) -> pa.RecordBatch:
     names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"]
     return pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), *map(pa.array, values)], names=names)
@@ -371,18 +350,18 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             asked, pairs = np.frombuffer(asked, np.uint64), unpacked(pairs).astype(np.uint64)
             found = exact_counts(words, counts, asked), part.steps(asked).astype(np.uint16), part.steps(pairs, pairs=True).astype(np.uint16)
-            values = run, b, *(x.tobytes() for x in found), None
+            values = run, b, *map(squeezed, found), None
             yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds, strict=True)], names=names)
 
 
-def _by_buckets(rows: DataFrame, tables: DataFrame, buckets: int, totals: Totals, schema: str) -> DataFrame:
-    """Scores the texts with the model left in its buckets."""
+def _looked_up(rows: DataFrame, tables: DataFrame, buckets: int, totals: Totals, schema: str) -> DataFrame:
+    """Scores the texts with the counts that they ask for."""
     # Rows in a fixed order, so that a task that runs again cuts its texts into the same runs.
     questions = rows.sortWithinPartitions("doc_id", "text").mapInArrow(lambda batches: _ask(buckets, batches), QUESTIONS)
     parts = tables.selectExpr(
         "string(null) as run", "bucket", "words", "binary(null) as pairs", "word_counts", "filter", "binary(null) as texts"
     )
-    met = parts.union(questions).repartition(buckets, "bucket").sortWithinPartitions("bucket", F.col("run").asc_nulls_first())
+    met = parts.union(questions).repartitionById(buckets, F.col("bucket")).sortWithinPartitions("bucket", F.col("run").asc_nulls_first())
 
     def compute(table: pa.Table) -> pa.Table:
         answers = sorted((r for r in table.to_pylist() if r["texts"] is None), key=lambda r: r["bucket"])
@@ -391,7 +370,7 @@ def _by_buckets(rows: DataFrame, tables: DataFrame, buckets: int, totals: Totals
         word, before, first = tokens(batch.column("text"))
         words, pairs = Asked.of(np.concatenate([word, before]), buckets), Asked.of(pair_hashes(before, word), buckets)
         exact, held, pair = (
-            np.frombuffer(b"".join(r[name] for r in answers), kind)
+            np.concatenate([spread_out(r[name], kind) for r in answers])
             for name, kind in (("word_counts", np.int64), ("word_steps", np.uint16), ("pair_steps", np.uint16))
         )
         held, size = count_at(held.astype(np.int64))[words.places], len(word)
@@ -415,8 +394,7 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     tables, buckets, totals = fit_model(rows.where("not held_out"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double"
-    score = _by_broadcast if totals.size <= BROADCAST_BYTES else _by_buckets
-    out = score(rows, tables, buckets, totals, schema)
+    out = _looked_up(rows, tables, buckets, totals, schema)
     return out.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(totals.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
