@@ -29,8 +29,10 @@ WINDOW = 4096
 END_OF_TEXT = 2
 VOCABULARY = "word_bpe_49k.json"
 
-#: Lengths are rounded up to multiples of this many tokens when combinations are chosen.
+#: Lengths above SHORT are rounded up to multiples of this many tokens when combinations are chosen.
 UNIT = 32
+#: Pieces of up to this many tokens are combined by their exact length, since rounding would waste much of it.
+SHORT = 256
 #: The most pieces in a combination that the least-squares problem considers.
 DEPTH = 4
 #: Words whose ids a worker keeps at hand.
@@ -174,32 +176,34 @@ def non_negative_least_squares(a: np.ndarray, b: np.ndarray, steps: int = 400) -
 def plan_sequences(histogram: dict[int, int]) -> list[tuple[dict[int, int], int]]:
     """Kinds of sequences, each with how many pieces of each length class it takes, and how many there are.
 
-    ``histogram`` counts the pieces whose length is at most 1, 2, ... units. All
-    pieces find a place. Rounding down what least squares proposes never uses a
-    piece twice; the greedy pass then takes the longest piece that still fits.
+    ``histogram`` counts the pieces of each length class. All pieces find a
+    place. Least squares combines the pieces above SHORT, and rounding down what
+    it proposes never uses a piece twice. The greedy pass then takes the longest
+    piece that still fits, down to single tokens.
     """
-    size = WINDOW // UNIT
-    left = np.array([histogram.get(k + 1, 0) for k in range(size)], np.int64)
-    table = combinations_filling(size, DEPTH)
-    table = table[(table @ (left == 0)) == 0]
+    sizes = np.array([*range(1, SHORT + 1), *range(SHORT + UNIT, WINDOW + 1, UNIT)])
+    left = np.array([histogram.get(int(size), 0) for size in sizes], np.int64)
+    table = combinations_filling(WINDOW // UNIT, DEPTH)
+    table = table[table[:, : SHORT // UNIT].sum(1) == 0][:, SHORT // UNIT :]
+    table = table[(table @ (left[SHORT:] == 0)) == 0]
     plan: list[tuple[dict[int, int], int]] = []
 
     def take(uses: np.ndarray, times: int) -> None:
-        plan.append(({int(k) + 1: int(uses[k]) for k in np.flatnonzero(uses)}, times))
+        plan.append(({int(sizes[k]): int(uses[k]) for k in np.flatnonzero(uses)}, times))
         left[:] -= uses * times
 
     if len(table):
-        repeats = non_negative_least_squares(table.T, left.astype(float))
+        repeats = non_negative_least_squares(table.T, left[SHORT:].astype(float))
         for i in np.argsort(-repeats):
-            uses = table[i].astype(np.int64)
+            uses = np.concatenate([np.zeros(SHORT, np.int64), table[i].astype(np.int64)])
             times = min(int(repeats[i] + 1e-6), int((left[uses > 0] // uses[uses > 0]).min()))
             if times > 0:
                 take(uses, times)
     while left.any():
-        uses, room = np.zeros(size, np.int64), size
-        for k in range(size, 0, -1):
-            uses[k - 1] = min(left[k - 1], room // k)
-            room -= k * uses[k - 1]
+        uses, room = np.zeros(len(sizes), np.int64), WINDOW
+        for k in np.flatnonzero(left)[::-1]:
+            uses[k] = min(left[k], room // sizes[k])
+            room -= sizes[k] * uses[k]
         take(uses, int((left[uses > 0] // uses[uses > 0]).min()))
     return plan
 
@@ -222,8 +226,8 @@ def _numbered(pieces: DataFrame, total: int) -> DataFrame:
 
 
 def length_class(length: Column) -> Column:
-    """The length in units, rounded up."""
-    return F.ceil(length / F.lit(UNIT)).cast("int")
+    """The length that a piece counts with: its own up to SHORT, else rounded up to whole units."""
+    return F.when(length <= SHORT, length).otherwise(F.ceil(length / F.lit(UNIT)) * UNIT).cast("int")
 
 
 def pack(documents: DataFrame, vocabulary: bytes, keep_ids: bool = False) -> DataFrame:
