@@ -97,6 +97,7 @@ def _unwrapped(layer: Layer) -> Iterator[Layer]:
     for m in _ESCAPES.finditer(layer.text):
         plain = _resolved(m[0])
         if plain is None:
+            yield Layer("", layer.starts[m.start() : m.end()], layer.ends[m.start() : m.end()])
             continue
         texts += [layer.text[at : m.start()], plain]
         starts += [layer.starts[at : m.start()], np.full(len(plain), layer.starts[m.start()])]
@@ -165,30 +166,23 @@ def _unpacked(run: str, start: int) -> tuple[bytes | None, int]:
 
 
 def _resolved(escapes: str) -> str | None:
-    """The text of a run of escapes of one sort; None if it has none."""
+    """The text of a run of escapes of one sort, decompressed if need be; None if it unpacks to too much.
+
+    Bytes that are no text become replacement characters, so that what stands
+    next to them can be read.
+    """
     if escapes[:2] == "\\u":
-        units = bytes.fromhex(escapes.replace("\\u", ""))
-        return units.decode("utf-16-be", "replace")
+        return bytes.fromhex(escapes.replace("\\u", "")).decode("utf-16-be", "replace")
     data = bytes.fromhex(escapes.replace("%", "").replace("\\x", ""))
-    return _as_text(data) or None
-
-
-def _as_text(data: bytes) -> str | None:
-    """Bytes as text, decompressed first if need be; empty if they unpack to too much, None if they hold no text."""
-    packed = data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and int.from_bytes(data[:2], "big") % 31 == 0
-    if packed:
-        unpacker = zlib.decompressobj(wbits=47)
+    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and int.from_bytes(data[:2], "big") % 31 == 0:
         try:
-            plain = unpacker.decompress(data, LAYER_LIMIT)
+            plain = zlib.decompressobj(wbits=47).decompress(data, LAYER_LIMIT + 1)
         except zlib.error:
             plain = b""
-        if unpacker.unconsumed_tail:
-            return ""
+        if len(plain) > LAYER_LIMIT:
+            return None
         data = plain or data
-    try:
-        return data.decode("utf-8") or None
-    except UnicodeDecodeError:
-        return None
+    return data.decode("utf-8", "replace")
 
 
 def secrets_of(texts: pa.Array) -> list[list[Span]]:
