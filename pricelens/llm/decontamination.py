@@ -5,7 +5,8 @@ highest possible one. Every passage of every text is a query. As in block-max
 WAND, a passage is skipped if it holds only terms that can't reach the threshold
 together, and each block of items has an upper bound per term; only blocks whose
 bounds add up to the threshold are scored. What passes is confirmed word by
-word, for the item's question and for its answer. Case makes no difference.
+word, for the item's question and for its answer. Items of a few words are found
+where all their words stand in a row. Case makes no difference.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ K1, B = 1.2, 0.75
 THRESHOLD = 0.6
 #: The shares of the question's runs of three words and of the answer's words that a passage needs.
 QUESTION_OVERLAP, ANSWER_OVERLAP = 0.7, 0.5
-#: Items with fewer words can't be told from ordinary text and are left out.
+#: Items with fewer words have to occur word for word.
 LEAST_WORDS = 5
 BLOCK_ITEMS = 8
 #: Bytes of items that one index holds; more items make more indexes, each searched in turn.
@@ -52,10 +53,30 @@ class Index:
     stride: int
 
 
-def build_index(item_ids: list[int], texts: list[str]) -> Index | None:
-    """Indexes items of at least ``LEAST_WORDS`` words; None if there are none."""
+@dataclass(frozen=True)
+class Items:
+    """Benchmark items in the form in which texts are searched for them."""
+
+    index: Index | None
+    #: For each number of words below ``LEAST_WORDS``, the hashes of such items in order, and their ids.
+    short: dict[int, tuple[np.ndarray, list[int | None]]]
+
+
+def prepare(item_ids: list[int], texts: list[str]) -> Items:
+    """Items without words are never found; one with a null id is reported with it."""
     words, first = word_hashes(pc.utf8_lower(pa.array(texts, pa.string())))
-    rows = [(i, words[a:b]) for i, a, b in zip(item_ids, first, first[1:], strict=False) if b - a >= LEAST_WORDS]
+    rows = [(i, words[a:b]) for i, a, b in zip(item_ids, first, first[1:], strict=False) if b > a]
+    short = {}
+    for size in range(1, LEAST_WORDS):
+        same = [(shingle_hashes(w, np.array([0, size]), size)[0][0], i) for i, w in rows if len(w) == size]
+        same.sort(key=lambda item: item[0])
+        if same:
+            short[size] = np.array([h for h, _ in same], np.uint64), [i for _, i in same]
+    return Items(build_index([(i, w) for i, w in rows if len(w) >= LEAST_WORDS]), short)
+
+
+def build_index(rows: list[tuple[int, np.ndarray]]) -> Index | None:
+    """Indexes items given by their ids and the hashes of their words; None if there are none."""
     if not rows:
         return None
     lengths = np.array([len(w) for _, w in rows])
@@ -95,15 +116,37 @@ def _threes(words: np.ndarray) -> np.ndarray:
     return shingle_hashes(words, np.array([0, len(words)]), 3)[0]
 
 
-def find_leaks(texts: pa.Array, index: Index) -> list[tuple[int, int, int, float, float, float]]:
-    """For each text and item it holds: row, item_id, first word of the passage, score, and both overlaps.
+Leak = tuple[int, int | None, int, float, float, float]
 
-    Passages are twice as long as the longest item and overlap by half, so each
-    occurrence of an item lies within one. The best passage counts.
-    """
+
+def find_leaks(texts: pa.Array, items: Items) -> list[Leak]:
+    """For each text and item it holds: row, item_id, first word of the passage, score, and both overlaps."""
     words, first = word_hashes(pc.utf8_lower(texts))
     if not len(words):
         return []
+    long = _long_leaks(words, first, items.index) if items.index else []
+    return sorted(long + _short_leaks(words, first, items.short), key=lambda leak: leak[0])
+
+
+def _short_leaks(words: np.ndarray, first: np.ndarray, short: dict[int, tuple[np.ndarray, list[int | None]]]) -> list[Leak]:
+    """Where each text first holds each item of a few words."""
+    best: dict[tuple[int, int | None], int] = {}
+    for size, (hashes, item_ids) in short.items():
+        runs, begins = shingle_hashes(words, first, size)
+        for at in np.flatnonzero(np.isin(runs, hashes)):
+            text = int(np.searchsorted(begins, at, "right")) - 1
+            low, high = np.searchsorted(hashes, runs[at], "left"), np.searchsorted(hashes, runs[at], "right")
+            for item in item_ids[low:high]:
+                best.setdefault((text, item), int(at - begins[text]))
+    return [(text, item, word, 1.0, 1.0, 1.0) for (text, item), word in best.items()]
+
+
+def _long_leaks(words: np.ndarray, first: np.ndarray, index: Index) -> list[Leak]:
+    """Items that passages hold by their score and overlaps.
+
+    Passages are twice as long as the longest item and overlap by half, so each
+    occurrence of an item lies within one. The best passage counts.
+    """
     counts = np.diff(first)
     row = np.repeat(np.arange(len(counts)), counts)
     term = np.minimum(np.searchsorted(index.terms, words), len(index.terms) - 1)
@@ -147,16 +190,14 @@ def find_leaks(texts: pa.Array, index: Index) -> list[tuple[int, int, int, float
     return [(t, index.item_ids[i], -int(b), s, q, a) for (t, i), (s, q, a, b) in sorted(best.items())]
 
 
-def indexes(benchmark: DataFrame) -> Iterator[Index]:
-    """Indexes of all items of a table with ``item_id`` and ``text``, each of bounded size."""
+def indexes(benchmark: DataFrame) -> Iterator[Items]:
+    """All items of a table with ``item_id`` and ``text``, in parts of bounded size."""
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = ceil(total / INDEX_BYTES)
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).distinct().collect()
-        index = build_index([r["item_id"] for r in rows], [r["text"] for r in rows])
-        if index:
-            yield index
+        yield prepare([r["item_id"] for r in rows], [r["text"] for r in rows])
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
