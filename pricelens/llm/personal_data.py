@@ -2,9 +2,10 @@
 
 Strict patterns find what is written in the usual forms. A character tagger,
 trained on made-up examples, adds what is written differently, such as
-addresses with "(at)" and numbers with other separators. It reads the places
-that hold digits or such words, in overlapping windows; the windows' votes are
-joined and each place is decoded as a whole.
+addresses with "(at)" and numbers with other separators. Whatever counts as
+personal data holds a digit, an "@" or the word "at", so the tagger reads all
+text around these, in overlapping windows; the windows' votes are joined and
+each stretch is decoded as a whole.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from pricelens.llm.spans import Span, with_masked_text, with_spans
@@ -24,7 +24,13 @@ from pricelens.llm.tagger import Tagger
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("email", "ip", "card", "phone")
 
-WINDOW, STRIDE, MARGIN = 64, 32, 20
+#: Characters that the tagger reads at a time, and how many of them two windows share.
+WINDOW, SHARED = 512, 40
+#: Windows read together, which bounds the memory of one step.
+WINDOWS = 1024
+#: Characters read before and after each digit, "@" or "at". What lies farther away changes a find in rare close cases only.
+REACH = 128
+EXAMPLE_SIZE, EXAMPLE_CUT = 64, 20
 UNITS, EXAMPLES, STEPS = 16, 3_000, 250
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
@@ -34,14 +40,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-# What the tagger reads around: runs with at least seven digits, four numbers in a row, and words that stand for "@" or ".".
-_PLACE = re.compile(
-    r"[0-9](?:[^0-9A-Za-z\n]{0,3}[0-9]){6,}|[0-9]{1,3}(?:[^0-9A-Za-z\n]{1,5}[0-9]{1,3}){3}"
-    r"|@|[\[({]\s?at\s?[\])}]|\bdot\b",
-    re.IGNORECASE,
-)
-_WORD, _NUMBERS = re.compile(r"\S*"), re.compile(r"[0-9].*[0-9]", re.DOTALL)
-_SUSPECT = r"(?i)[0-9][^0-9A-Za-z\n]{0,5}[0-9]|@|[\[({]\s?at\s?[\])}]|\bdot\b"
+_SIGN = re.compile(r"[0-9@]|\bat\b")
+_NUMBERS = re.compile(r"[0-9].*[0-9]", re.DOTALL)
 
 _ALPHABET = "\x00abcdefghijklmnopqrstuvwxyz0 \n@.,:;-+()[]{}_%/#'\"=&"
 _SYMBOLS = np.full(128, len(_ALPHABET), np.int64)
@@ -61,6 +61,12 @@ def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
 
+def _is_byte(digits: str) -> bool:
+    """Whether a number, however many zeros it begins with, is at most 255."""
+    short = digits.lstrip("0")
+    return len(short) <= 3 and int(short or 0) < 256
+
+
 def plain_personal_data(text: str) -> list[Span]:
     """Leftmost matches of each kind that don't overlap and hold up to its check."""
     found, end, at = [], 0, text.find("@")
@@ -73,7 +79,7 @@ def plain_personal_data(text: str) -> list[Span]:
             end = host.end()
             found.append(("email", start, end))
         at = text.find("@", max(at + 1, end))
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p) < 99 and int(p) < 256 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(_is_byte(p) for p in m[0].split("."))]
     cards = ((m, _digits(m[0])) for m in _CARD.finditer(text))
     found += [("card", *m.span()) for m, digits in cards if 12 <= len(digits) <= 19 and passes_luhn(digits)]
     return found + [("phone", *m.span()) for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
@@ -118,14 +124,14 @@ def _example(rng: np.random.Generator) -> tuple[str, list[int]]:
         )
 
     text, labels = "", []
-    while len(text) < WINDOW + MARGIN:
+    while len(text) < EXAMPLE_SIZE + EXAMPLE_CUT:
         kind = int(rng.choice([0, 0, 0, 0, 0, 0, 1, 2, 3, 4, 5, 5]))
         part = other() if kind == 5 else personal(kind) if kind else word()
         gap = pick(" ", " ", " ", " ", ". ", ", ", "\n", ": ")
         text += part + gap
         labels += [kind % 5] * len(part) + [0] * len(gap)
-    start = int(rng.integers(0, MARGIN))
-    return text[start : start + WINDOW], labels[start : start + WINDOW]
+    start = int(rng.integers(0, EXAMPLE_CUT))
+    return text[start : start + EXAMPLE_SIZE], labels[start : start + EXAMPLE_SIZE]
 
 
 @lru_cache(maxsize=1)
@@ -153,13 +159,11 @@ def _holds_up(kind: str, text: str) -> bool:
     return 9 <= len(digits) <= 15 and not digits == text
 
 
-def places(text: str) -> list[tuple[int, int]]:
-    """Parts of the text that the tagger reads, with a margin up to the end of a word; parts that meet are joined."""
+def stretches(text: str) -> list[tuple[int, int]]:
+    """All parts of the text in which personal data can lie."""
     out: list[tuple[int, int]] = []
-    for m in _PLACE.finditer(text):
-        start, end = max(0, m.start() - MARGIN), min(len(text), m.end() + MARGIN)
-        start -= _WORD.match(text[max(0, start - WINDOW) : start][::-1]).end()
-        end = _WORD.match(text, end, end + WINDOW).end()
+    for m in _SIGN.finditer(text):
+        start, end = max(0, m.start() - REACH), min(len(text), m.end() + REACH)
         if out and start <= out[-1][1]:
             out[-1] = (out[-1][0], end)
         else:
@@ -167,28 +171,29 @@ def places(text: str) -> list[tuple[int, int]]:
     return out
 
 
+def _fits(parts: list[str], tagger: Tagger) -> list[np.ndarray]:
+    """How well each kind fits each character of each part, joined from all windows over it."""
+    codes = [symbols(part) for part in parts]
+    windows = [(i, at) for i, c in enumerate(codes) for at in range(0, max(len(c) - SHARED, 1), WINDOW - SHARED)]
+    fits = [np.zeros((len(c), len(KINDS) + 1), np.float32) for c in codes]
+    weights = [np.zeros((len(c), 1), np.float32) for c in codes]
+    for first in range(0, len(windows), WINDOWS):
+        some = windows[first : first + WINDOWS]
+        found = tagger.emissions([codes[i][at : at + WINDOW] for i, at in some])
+        for (i, at), fit in zip(some, found, strict=True):
+            place = np.arange(len(fit), dtype=np.float32)
+            trust = np.minimum(place + 1, len(fit) - place)[:, None]  # low at the edges
+            fits[i][at : at + WINDOW] += fit * trust
+            weights[i][at : at + WINDOW] += trust
+    return [fit / weight for fit, weight in zip(fits, weights, strict=True)]
+
+
 def tagged(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     """What the tagger finds in each text."""
-    parts = [(i, a, b) for i, text in enumerate(texts) for a, b in places(text)]
-    windows = [(p, at) for p, (_, a, b) in enumerate(parts) for at in range(a, max(a + 1, b - STRIDE), STRIDE)]
-    fits = [np.zeros((b - a, len(KINDS) + 1), np.float32) for _, a, b in parts]
-    weights = [np.zeros((b - a, 1), np.float32) for _, a, b in parts]
-    trust = np.minimum(np.arange(1, WINDOW + 1), np.arange(WINDOW, 0, -1)).astype(np.float32)[:, None]  # low at the edges
-    for i in range(0, len(windows), 512):
-        some = windows[i : i + 512]
-        x = np.zeros((len(some), WINDOW), np.int64)
-        for row, (p, at) in zip(x, some, strict=True):
-            codes = symbols(texts[parts[p][0]][at : min(at + WINDOW, parts[p][2])])
-            row[: len(codes)] = codes
-        found = tagger.emissions(x.T)
-        for k, (p, at) in enumerate(some):
-            low = at - parts[p][1]
-            high = min(low + WINDOW, len(fits[p]))
-            fits[p][low:high] += found[: high - low, k] * trust[: high - low]
-            weights[p][low:high] += trust[: high - low]
     out: list[list[Span]] = [[] for _ in texts]
-    for (i, start, _), fit, weight in zip(parts, fits, weights, strict=True):
-        labels = tagger.decode(fit / weight)
+    parts = [(i, start, end) for i, text in enumerate(texts) for start, end in stretches(text)]
+    for (i, start, _), fit in zip(parts, _fits([texts[i][a:b] for i, a, b in parts], tagger), strict=True):
+        labels = tagger.decode(fit)
         edges = [0, *(np.flatnonzero(np.diff(labels)) + 1).tolist(), len(labels)]
         for a, b in pairwise(edges):
             if labels[a]:
@@ -205,16 +210,14 @@ def tagged(texts: list[str], tagger: Tagger) -> list[list[Span]]:
 def find_personal_data(texts: pa.Array, tagger: Tagger | None = None) -> list[list[Span]]:
     """All personal data of each text. What only the tagger finds has kinds such as ``tagged_phone``."""
     tagger = tagger or trained_tagger()
-    suspect = pc.fill_null(pc.match_substring_regex(texts, _SUSPECT), False).to_pylist()
-    rows = [i for i, s in enumerate(suspect) if s]
-    chosen = [texts[i].as_py() for i in rows]
-    out: list[list[Span]] = [[] for _ in suspect]
+    values = [text or "" for text in texts.to_pylist()]
+    out: list[list[Span]] = []
     rank = {k: i for i, k in enumerate(KINDS)}
-    for i, text, more in zip(rows, chosen, tagged(chosen, tagger), strict=True):
+    for text, more in zip(values, tagged(values, tagger), strict=True):
         found = plain_personal_data(text)
         free = [s for s in more if all(s[2] <= a or s[1] >= b for _, a, b in found)]
         found += [(f"tagged_{kind}", a, b) for kind, a, b in free]
-        out[i] = sorted(found, key=lambda s: (s[1], rank.get(s[0], len(rank)), s[0], s[2]))
+        out.append(sorted(found, key=lambda s: (s[1], rank.get(s[0], len(rank)), s[0], s[2])))
     return out
 
 

@@ -74,10 +74,42 @@ class Tagger:
         flat, given = changes.reshape(-1, 4 * n), np.eye(len(self.weights[f"{way}_in"]), dtype=np.float32)[x.ravel()]
         return {f"{way}_in": given.T @ flat, f"{way}_state": before.T @ flat}
 
-    def emissions(self, x: np.ndarray) -> np.ndarray:
-        """How well each label fits each character by itself."""
-        states = np.concatenate([self._run("forth", x)[0], self._run("back", x[::-1])[0][::-1]], 2)
-        return states @ self.weights["out"] + self.weights["bias"]
+    def _states(self, way: str, x: np.ndarray, running: np.ndarray) -> np.ndarray:
+        """States of one direction; of the columns, longest first, only ``running[t]`` go on at step t."""
+        n = self.units
+        scale = np.repeat(np.array([0.5, 1], np.float32), [3 * n, n])  # sigmoid(z) is (1 + tanh(z / 2)) / 2
+        given, state_in = self.weights[f"{way}_in"] * scale, self.weights[f"{way}_state"] * scale
+        h, c = np.zeros((2, x.shape[1], n), np.float32)
+        states = np.zeros((*x.shape, n), np.float32)
+        for t, k in enumerate(running):
+            z = h[:k] @ state_in
+            z += given[x[t, :k]]
+            np.tanh(z, out=z)
+            gates, memory = z[:, : 3 * n], c[:k]
+            gates *= 0.5
+            gates += 0.5
+            memory *= gates[:, n : 2 * n]
+            memory += gates[:, :n] * z[:, 3 * n :]
+            np.tanh(memory, out=h[:k])
+            h[:k] *= gates[:, 2 * n :]
+            states[t, :k] = h[:k]
+        return states
+
+    def emissions(self, lines: list[np.ndarray]) -> list[np.ndarray]:
+        """How well each label fits each character by itself, for lines of any lengths."""
+        order = sorted(range(len(lines)), key=lambda i: -len(lines[i]))
+        sizes = np.array([len(lines[i]) for i in order])
+        x = np.zeros((2, sizes[0], len(lines)), np.int64)
+        for column, i in enumerate(order):
+            x[0, : len(lines[i]), column] = lines[i]
+            x[1, : len(lines[i]), column] = lines[i][::-1]
+        running = np.searchsorted(-sizes, -np.arange(sizes[0]))
+        forth = self._states("forth", x[0], running) @ self.weights["out"][: self.units] + self.weights["bias"]
+        back = self._states("back", x[1], running) @ self.weights["out"][self.units :]
+        found = [np.zeros(0)] * len(lines)
+        for column, (i, size) in enumerate(zip(order, sizes, strict=True)):
+            found[i] = forth[:size, column] + back[:size, column][::-1]
+        return found
 
     def gradients(self, x: np.ndarray, labels: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """The mean negative log-likelihood of the labels, and its gradients."""
