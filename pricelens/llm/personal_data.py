@@ -3,9 +3,9 @@
 Strict patterns find what is written in the usual forms. A character tagger,
 trained on made-up examples, adds what is written differently, such as
 addresses with "(at)" and numbers with other separators. Whatever counts as
-personal data holds a digit, an "@" or the word "at", so the tagger reads all
-text around these, in overlapping windows; the windows' votes are joined and
-each stretch is decoded as a whole.
+personal data holds four digits, an "@" or the word "at" before a host name, so
+the tagger reads all text around these, in overlapping windows; the windows'
+votes are joined and each stretch is decoded as a whole.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ KINDS = ("email", "ip", "card", "phone")
 WINDOW, SHARED = 512, 40
 #: Windows read together, which bounds the memory of one step.
 WINDOWS = 1024
-#: Characters read before and after each digit, "@" or "at". What lies farther away changes a find in rare close cases only.
+#: Characters read before and after each of these signs. What lies farther away changes a find in rare close cases only.
 REACH = 128
 EXAMPLE_SIZE, EXAMPLE_CUT = 64, 20
 UNITS, EXAMPLES, STEPS = 16, 3_000, 250
@@ -40,7 +40,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-_SIGN = re.compile(r"[0-9@]|\bat\b")
+_SIGN = re.compile(
+    r"[0-9]|(@|\bat\b\s?[\])}]?\s?[A-Za-z0-9-]+(?:\.|\s?[\[({]?\s?\bdot\b\s?[\])}]?\s?)[A-Za-z0-9-])"
+)
+#: Digits without which no number counts as personal data.
+LEAST_DIGITS = 4
 _NUMBERS = re.compile(r"[0-9].*[0-9]", re.DOTALL)
 
 _ALPHABET = "\x00abcdefghijklmnopqrstuvwxyz0 \n@.,:;-+()[]{}_%/#'\"=&"
@@ -161,14 +165,14 @@ def _holds_up(kind: str, text: str) -> bool:
 
 def stretches(text: str) -> list[tuple[int, int]]:
     """All parts of the text in which personal data can lie."""
-    out: list[tuple[int, int]] = []
+    out: list[tuple[int, int, int]] = []
     for m in _SIGN.finditer(text):
-        start, end = max(0, m.start() - REACH), min(len(text), m.end() + REACH)
+        start, end, digits = max(0, m.start() - REACH), min(len(text), m.end() + REACH), LEAST_DIGITS if m[1] else 1
         if out and start <= out[-1][1]:
-            out[-1] = (out[-1][0], end)
+            out[-1] = (out[-1][0], end, out[-1][2] + digits)
         else:
-            out.append((start, end))
-    return out
+            out.append((start, end, digits))
+    return [(start, end) for start, end, digits in out if digits >= LEAST_DIGITS]
 
 
 def _fits(parts: list[str], tagger: Tagger) -> list[np.ndarray]:
