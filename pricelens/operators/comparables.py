@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from pricelens.operators.cleaning import dedup_first
 from pricelens.session import reliable_checkpoint
 
+#: Sets that hold one word are compared in blocks of about this many.
+SETS_PER_BLOCK = 5000
+
 
 def title_words(title: Column) -> Column:
     """The distinct runs of Unicode letters and numbers in a text, lower-cased and sorted; null without any."""
@@ -25,35 +28,46 @@ def similar_sets(sets: DataFrame) -> DataFrame:
 
     ``sets`` has a row per ``set_id`` with its ``group`` and ``words``. Sets are
     similar when the words in both make up at least half of those in either.
+
+    Sets meet at each of their rarest words, and the join itself confirms them,
+    so only similar pairs leave it. A pair counts at the rarest word that both
+    hold. The sets that hold a common word are dealt over several blocks.
     """
     word = sets.select("group", "set_id", F.size("words").alias("n"), F.explode("words").alias("word"))
     rarity = word.groupBy("group", "word").agg(F.count(F.lit(1)).alias("held"))
+    # Each word sets one of 62 bits: a bit that only one of two sets has stands for a word that the other lacks.
+    bit = F.pow(F.lit(2), F.pmod(F.xxhash64("word"), F.lit(62))).cast("long")
     ordered = (
         word.join(rarity, ["group", "word"])
         .groupBy("group", "set_id", "n")
-        .agg(F.transform(F.array_sort(F.collect_list(F.struct("held", "word"))), lambda w: w["word"]).alias("words"))
+        .agg(F.array_sort(F.collect_list(F.struct("held", "word"))).alias("ranked"), F.bit_or(bit).alias("bits"))
+        .withColumn("words", F.col("ranked.word"))
     )
-    sizes = ordered.groupBy("group").agg(F.collect_set("n").alias("sizes"))
-    # A set of n words needs (n + m) / 3 words in common with a set of m words.
-    needed = F.ceil((F.col("n") + F.col("m")) / 3)
-    entries = (
-        ordered.join(sizes, "group")
-        .withColumn("m", F.explode(F.filter("sizes", lambda m: (2 * m >= F.col("n")) & (m <= 2 * F.col("n")))))
-        .select("group", "set_id", "n", "m", F.explode(F.slice("words", F.lit(1), F.col("n") - needed + 1)).alias("word"))
+    # A set of n words needs (n + m) / 3 words in common with one of m words: at least 2n / 3 with a longer set, n / 2 with
+    # a shorter one. So it shares one of its rarest words that come before so many others.
+    def entries(needed: Column) -> DataFrame:
+        first = F.slice("ranked", F.lit(1), F.col("n") - F.ceil(needed) + 1)
+        found = ordered.select("group", "set_id", "n", "bits", "words", F.explode(first).alias("at"))
+        return found.select("group", "set_id", "n", "bits", "words", "at.word", F.ceil(F.col("at.held") / SETS_PER_BLOCK).alias("blocks"))
+
+    shorter = entries(2 * F.col("n") / 3).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    longer = entries(F.col("n") / 2).select(
+        "group", "word", F.pmod(F.xxhash64("set_id"), "blocks").alias("block"),
+        *[F.col(c).alias(f"other_{c}") for c in ("set_id", "n", "bits", "words")],
     )
-    others = entries.select("group", "word", F.col("n").alias("m"), F.col("m").alias("n"), F.col("set_id").alias("other_id"))
-    pairs = (
-        entries.where("n <= m").join(others, ["group", "word", "n", "m"])
-        .where("n < m or set_id < other_id")
-        .select(F.col("set_id").alias("a"), F.col("other_id").alias("b"))
-        .distinct()
+    both = F.array_intersect("words", "other_words")
+    lacking = F.bit_count(F.col("bits").bitwiseAND(F.bitwise_not("other_bits")))
+    # The cheap comparisons stand first: few pairs get as far as having their words compared.
+    similar = shorter.join(longer, ["group", "word", "block"]).where(
+        (F.col("n") <= F.col("other_n"))
+        & (3 * (F.col("n") - lacking) >= F.col("n") + F.col("other_n"))
+        & ((F.col("n") < F.col("other_n")) | (F.col("set_id") < F.col("other_set_id")))
+        & (3 * F.size(both) >= F.col("n") + F.col("other_n"))
+        & (F.get(both, 0) == F.col("word"))
     )
-    left = sets.select(F.col("set_id").alias("a"), F.col("words").alias("a_words"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("words").alias("b_words"))
-    both = F.size(F.array_intersect("a_words", "b_words"))
-    similar = pairs.join(left, "a").join(right, "b").where(3 * both >= F.size("a_words") + F.size("b_words")).select("a", "b")
-    itself = sets.select(F.col("set_id").alias("a"), F.col("set_id").alias("b"))
-    return similar.unionByName(similar.select(F.col("b").alias("a"), F.col("a").alias("b"))).unionByName(itself)
+    a, b = F.col("set_id"), F.col("other_set_id")
+    orders = F.array(*[F.struct(x.alias("a"), y.alias("b")) for x, y in ((a, b), (b, a))])
+    return similar.select(F.inline(orders)).unionByName(sets.select(a.alias("a"), a.alias("b")))
 
 
 def comparable_listing_prices(df: DataFrame) -> DataFrame:
@@ -68,7 +82,7 @@ def comparable_listing_prices(df: DataFrame) -> DataFrame:
     today = df.where(F.col("snapshot_date") == latest)
     items = dedup_first(today.select("item_id", "id", "listing_title", "category", "price"), ["item_id"])
     items = items.select("item_id", "category", "price", title_words(F.col("listing_title")).alias("words"))
-    set_id = F.when(F.col("words").isNotNull(), F.sha2(F.to_json(F.struct("category", "words")), 256))
+    set_id = F.when(F.col("words").isNotNull(), F.unhex(F.md5(F.to_json(F.struct("category", "words")))))
     items = reliable_checkpoint(items.withColumn("set_id", set_id))
 
     sets = items.where("set_id is not null").groupBy("set_id").agg(

@@ -100,6 +100,32 @@ def test_comparable_prices_with_shared_titles_and_odd_rows(spark):
     assert {r.item_id: (r.comparables, r.cheaper, r.median_price) for r in got} == want
 
 
+def rows_shuffled(plan):
+    """Rows written to shuffles anywhere in an executed plan."""
+    own = plan.metrics().get("shuffleRecordsWritten")
+    children = plan.children()
+    return (own.get().value() if own.isDefined() else 0) + sum(rows_shuffled(children.apply(k)) for k in range(children.size()))
+
+
+def test_only_similar_sets_leave_the_comparison(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    words = [f"w{k}" for k in range(40)]
+    sets = {n: set(rng.choice(words, 6, replace=False).tolist()) for n in range(900)}
+    df = spark.createDataFrame([(n, "a", sorted(s)) for n, s in sets.items()], "set_id long, group string, words array<string>")
+    monkeypatch.setattr(comparables, "SETS_PER_BLOCK", 50)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        similar = comparables.similar_sets(df)
+        got = [tuple(r) for r in similar.collect()]
+        shuffled = rows_shuffled(similar._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(got) == len(set(got))
+    assert set(got) == {(a, b) for a in sets for b in sets if 2 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b])}
+    assert 0 < shuffled < 60 * len(sets)
+
+
 def test_survival_reaches_zero_and_counts_items_still_listed(spark):
     # Item: days on which it is seen. The last day of the table is day 5.
     seen = {"a": [0, 2], "b": [0, 2], "c": [1, 5], "d": [0], "e": [0, 4]}
