@@ -72,7 +72,7 @@ def snapshot_rows(entries: DataFrame, max_id: int, loaded_at: str) -> DataFrame:
     ranges = entries.groupBy("file").agg(F.max("ordinal").alias("size"))
     ranges = ranges.select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
     loaded_ts = F.lit(loaded_at).cast("timestamp_ntz")
-    return entries.join(ranges, "file").select(
+    return entries.join(F.broadcast(ranges), "file").select(
         "run_id",
         "ordinal",
         (F.lit(max_id) + F.col("offset") + F.col("ordinal")).cast("long").alias("id"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricelens.operators import ingest, loading
 from pricelens.plans import load
 from pricelens.schemas import CATEGORIES, HISTORY_COLUMNS, LISTING_HISTORY, RAW_LISTINGS, SEARCH_PAGES, STAGED_LINES
-from pricelens.sources.staged import read_staged_lines, write_staged_lines
+from pricelens.sources.staged import read_snapshot_files, read_staged_lines, write_staged_lines
 
 T0 = datetime.datetime(2026, 11, 23, 8, 0, 0)
 
@@ -249,6 +249,33 @@ def test_snapshot_files_load_whole_arrays_and_lines(spark, scratch):
     assert {tuple(r) for r in problems} == {("not_a_json_array", 2), ("not_a_json_object", 1)}
 
 
+def test_one_snapshot_file_is_read_by_several_tasks(spark, scratch):
+    # Made-up records; texts hold brackets, quotes and commas at line ends.
+    records = [{"item_id": f"i{n}", "title": '],[ "{,\\', "tags": [n, {"deep": [None]}]} for n in range(400)] + [7, None, "],"]
+    text = json.dumps(records, indent=2)
+    broken = {"open": text[:-2], "comma": text[:-2] + ",\n", "twice": text + ",\n" + text, "hole": text.replace("},\n", "},\n,\n", 1), "late": text + "\n}"}
+    for name, content in {"whole": text, **broken}.items():
+        with open(os.path.join(scratch, f"{name}.json"), "w", encoding="utf-8") as fh:
+            fh.write(content)
+    settings = {
+        "spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        got = read_snapshot_files(spark, scratch).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    whole = sorted((r.ordinal, r.line, r.task) for r in got if r.run_id == "whole")
+    assert [n for n, _, _ in whole] == list(range(1, len(records) + 1))
+    assert [json.loads(line) for _, line, _ in whole] == records
+    assert len({task for _, _, task in whole}) > 1
+    assert sorted((r.run_id, r.ordinal, r.line) for r in got if r.run_id != "whole") == [(name, 1, None) for name in sorted(broken)]
+
+
 def test_daily_refresh_inserts_exactly_the_new_valid_items(spark, scratch):
     staged, raw, clean = (os.path.join(scratch, n) for n in ("staged", "raw", "clean"))
     spark.createDataFrame([_history_row(900, "it4", "2026-11-23")], LISTING_HISTORY).write.partitionBy("snapshot_date").parquet(clean)
